@@ -80,60 +80,28 @@ def decode_bodies(df: DataFrame, registry: dict[int, WriterSchema], value: str =
 
     Adds ``_sid`` (the header's schema id), ``_w{sid}_{field}`` for every field
     of every writer schema (null unless the row uses that schema) and
-    ``_w{sid}__ok`` (the body decoded in full). Each field is one projection
-    step, so the position chain stays linear instead of being re-inlined.
+    ``_w{sid}__ok`` (the body decoded in full). Each writer schema decodes as
+    one fold over its field types, so the plan stays small however many
+    fields and schemas there are.
     """
     v = F.col(value)
     df = df.withColumn("_sid", avro.header_schema_id(v))
     schemas = sorted(registry.values(), key=lambda s: s.schema_id)
-    pos = {s.schema_id: f"_w{s.schema_id}__pos" for s in schemas}
-    df = df.withColumns({pos[s.schema_id]: F.when(F.col("_sid") == s.schema_id, F.lit(6).cast("long"))
-                         for s in schemas})
-    depth = max((len(s.fields) for s in schemas), default=0)
-    for j in range(depth):
-        step = [s for s in schemas if j < len(s.fields)]
-        win = {}
-        for s in step:
-            w, got = avro.window5(v, F.col(pos[s.schema_id]))
-            win[f"_w{s.schema_id}__win"] = w
-            win[f"_w{s.schema_id}__got"] = got
-        df = df.withColumns(win)
-        by = {}
-        for s in step:
-            for i, b in enumerate(avro.window_bytes(F.col(f"_w{s.schema_id}__win"), F.col(f"_w{s.schema_id}__got"))):
-                by[f"_w{s.schema_id}__b{i}"] = b
-        df = df.withColumns(by)
-        var = {}
-        for s in step:
-            bs = [F.col(f"_w{s.schema_id}__b{i}") for i in range(avro.MAX_VARINT_BYTES)]
-            raw, length = avro.varint_from_bytes(bs, F.col(f"_w{s.schema_id}__got"))
-            var[f"_w{s.schema_id}__raw"] = raw
-            var[f"_w{s.schema_id}__len"] = length
-        df = df.withColumns(var)
-        out = {}
-        for s in step:
-            name, typ = s.fields[j]
-            p = F.col(pos[s.schema_id])
-            raw = F.col(f"_w{s.schema_id}__raw")
-            vlen = F.col(f"_w{s.schema_id}__len")
-            if typ == "string":
-                n = avro.unzigzag(raw)
-                start = p + vlen
-                fits = (n >= 0) & (start + n - 1 <= F.octet_length(v))
-                out[_col_name(s.schema_id, name)] = F.when(fits, F.substr(v, start, n).cast("string"))
-                out[pos[s.schema_id]] = F.when(fits, start + n)
-            elif typ == "int":
-                out[_col_name(s.schema_id, name)] = F.when(raw.isNotNull(), avro.int_value(raw))
-                out[pos[s.schema_id]] = F.when(raw.isNotNull(), p + vlen)
-            else:
-                out[_col_name(s.schema_id, name)] = F.lit(None)
-                out[pos[s.schema_id]] = F.lit(None).cast("long")
-        df = df.withColumns(out)
-    helpers = [c for c in df.columns if c.endswith(("__win", "__got", "__raw", "__len"))
-               or c[:-1].endswith("__b")]
-    df = df.drop(*helpers)
-    return df.withColumns({f"_w{s.schema_id}__ok": F.col(pos[s.schema_id]).isNotNull() for s in schemas}) \
-        .drop(*pos.values())
+    supported = [s for s in schemas if all(t in ("string", "int") for _, t in s.fields)]
+    df = df.withColumns({f"_w{s.schema_id}__rec": F.when(F.col("_sid") == s.schema_id,
+                                                         avro.decode_record(v, [t for _, t in s.fields]))
+                         for s in supported})
+    out = {}
+    for s in schemas:
+        rec = F.col(f"_w{s.schema_id}__rec") if s in supported else None
+        for j, (name, typ) in enumerate(s.fields):
+            if rec is None:
+                out[_col_name(s.schema_id, name)] = F.lit(None).cast("string")
+                continue
+            text = F.element_at(rec["vals"], j + 1)
+            out[_col_name(s.schema_id, name)] = text.cast("int") if typ == "int" else text
+        out[f"_w{s.schema_id}__ok"] = rec["pos"].isNotNull() if rec is not None else F.lit(False)
+    return df.withColumns(out).drop(*[f"_w{s.schema_id}__rec" for s in supported])
 
 
 def reader_field(registry: dict[int, WriterSchema], reader: list[tuple[str, str]], name: str) -> Column:
