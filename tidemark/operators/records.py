@@ -7,7 +7,7 @@ column, so any copy may stand for the record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.wire import fail_on, record_name
@@ -43,10 +43,22 @@ def order_rows(order_log: DataFrame, columns: list[str] | None = None, dedupe: b
     wanted = columns or ["timestamp", "key", "order_id", "book_id", "quantity", "card_number"]
     payload = {"order_id", "book_id", "quantity", "card_number"}
     df = require_values(order_log, "order")
-    flat = df.select(*IDENTITY, *[F.col(f"value.{c}").alias(c) if c in payload else F.col(c) for c in wanted])
+    flat = df.select(*IDENTITY, *[checked_field(c, "order").alias(c) if c in payload else F.col(c) for c in wanted])
     return flat.distinct() if dedupe else flat
 
 
+def checked_field(name: str, what: str) -> Column:
+    """``value.<name>``, raising for a record whose value is null.
+
+    The filter in ``require_values`` alone is not enough: when a join infers
+    ``isnotnull`` on a payload field, Spark evaluates that predicate first and
+    drops the null record before the check sees it. Guarding the field itself
+    makes every use of it, pushed-down predicates included, fail instead.
+    """
+    msg = F.concat(F.lit(f"null {what} value in record "), record_name())
+    return F.when(F.col("value").isNull(), F.raise_error(msg)).otherwise(F.col(f"value.{name}"))
+
+
 def order_rows_lenient(order_log: DataFrame) -> DataFrame:
     """Order records with identities once and null values skipped, for reports
     that describe the log rather than compute totals from it."""

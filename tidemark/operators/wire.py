@@ -178,16 +178,22 @@ def decode_topic(envelopes: DataFrame, registry: dict[int, WriterSchema], topic:
     if not allow_tombstones:
         bad = bad | F.col("value").isNull()
         reason = F.coalesce(reason, F.lit("tombstone"))
-    df = df.where(fail_on(bad, F.concat(F.lit("corrupt record "), record_name(),
-                                        F.lit(": "), reason)))
+    msg = F.concat(F.lit("corrupt record "), record_name(), F.lit(": "), reason)
+    # Guard the key and fields as well as filtering: a predicate Spark infers
+    # later (say isnotnull on a join key) may be evaluated before this filter.
+    df = df.withColumn("_bad", bad).where(fail_on(F.col("_bad"), msg))
     deleted = F.col("value").isNull()
+
+    def guard(c):
+        return F.when(F.col("_bad"), F.raise_error(msg)).otherwise(c)
+
     cols = [
         F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp"),
-        F.col("key").cast("string").alias("key"),
+        guard(F.col("key").cast("string")).alias("key"),
         deleted.alias("deleted"),
         F.when(~deleted, F.col("_sid")).alias("schema_id"),
     ]
-    cols += [F.when(~deleted, reader_field(registry, reader, name)).alias(name) for name, _ in reader]
+    cols += [guard(F.when(~deleted, reader_field(registry, reader, name))).alias(name) for name, _ in reader]
     return df.select(*cols)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import wire
-from tidemark.operators.records import require_values
+from tidemark.operators.records import checked_field, require_values
 from tidemark.session import new_run_dir
 from tidemark.sources import logs
 from tidemark.streaming.sinks import ChangelogSink, read_changelog_table, start_append_query, start_update_query
@@ -48,7 +48,8 @@ def _read_or_empty(spark: SparkSession, path: str, key: list[str], schema: str)
 def units_stream_frame(orders: DataFrame) -> DataFrame:
     """Streaming per-book totals: fail on null values, count identities once."""
     rows = require_values(orders, "order").select(
-        *logs.IDENTITY, F.col("value.book_id").alias("book_id"), F.col("value.quantity").alias("quantity"))
+        *logs.IDENTITY, checked_field("book_id", "order").alias("book_id"),
+        checked_field("quantity", "order").alias("quantity"))
     rows = rows.dropDuplicates(logs.IDENTITY)
     return rows.groupBy("book_id").agg(
         F.sum(F.col("quantity").cast("long")).alias("total"), F.count(F.lit(1)).alias("orders"))
@@ -141,7 +142,8 @@ def _totals_changes(batch: DataFrame) -> DataFrame:
 
 def deduped_orders(orders: DataFrame) -> DataFrame:
     rows = require_values(orders, "order").select(
-        *logs.IDENTITY, F.col("value.book_id").alias("book_id"), F.col("value.quantity").alias("quantity"))
+        *logs.IDENTITY, checked_field("book_id", "order").alias("book_id"),
+        checked_field("quantity", "order").alias("quantity"))
     return rows.dropDuplicates(logs.IDENTITY)
 
 
