@@ -67,67 +67,42 @@ def header_schema_id(value: Column) -> Column:
     return F.when(framed, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long").cast("int"))
 
 
-def let(value: Column, body) -> Column:
-    """Bind ``value`` once and use it in ``body``: a one-element ``transform``."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def _varint(value: Column, pos: Column, body) -> Column:
-    """Read the varint at 1-based ``pos`` and call ``body(raw, length)``.
-
-    raw and length are null when the varint runs past the data or is longer
-    than 5 bytes.
-    """
-    chunk = F.substr(value, pos, F.lit(MAX_VARINT_BYTES))
-    window = F.struct(F.conv(F.hex(chunk), 16, 10).cast("long").alias("w"), F.octet_length(chunk).alias("got"))
-
-    def with_window(wg: Column) -> Column:
-        aligned = F.call_function("shiftleft", wg["w"], (F.lit(MAX_VARINT_BYTES) - wg["got"]) * 8)
-        bytes_ = F.transform(F.sequence(F.lit(0), F.lit(MAX_VARINT_BYTES - 1)),
-                             lambda i: F.call_function("shiftright", aligned, (F.lit(MAX_VARINT_BYTES - 1) - i) * 8)
-                             .bitwiseAND(255))
-
-        def with_bytes(b: Column) -> Column:
-            first_end = F.array_position(F.transform(b, lambda x: x < 128), True).cast("int")
-            length = F.when((first_end > 0) & (first_end <= wg["got"]), first_end)
-            raw = F.aggregate(
-                F.sequence(F.lit(0), F.greatest(length, F.lit(1)) - 1), F.lit(0).cast("long"),
-                lambda acc, i: acc + F.call_function("shiftleft", F.element_at(b, i + 1).bitwiseAND(127).cast("long"),
-                                                     i * 7))
-            return let(F.struct(F.when(length.isNotNull(), raw).alias("raw"), length.alias("len")),
-                       lambda rl: body(rl["raw"], rl["len"]))
-
-        return let(bytes_, with_bytes)
-
-    return let(window, with_window)
-
-
-def decode_record(value: Column, types: list[str]) -> Column:
-    """Decode a whole Avro record body (after the 5-byte frame) of the given
-    field types as one expression: ``struct(pos, vals)``, where ``vals`` holds
-    each field's value as text and ``pos`` is null when the body is corrupt.
-    """
-    init = F.struct(F.lit(6).cast("long").alias("pos"), F.array().cast("array<string>").alias("vals"))
-    total_len = F.octet_length(value)
-
-    def step(acc: Column, t: Column) -> Column:
-        p = acc["pos"]
-
-        def field(raw: Column, length: Column) -> Column:
-            def with_parts(q: Column) -> Column:
-                n, start = q["n"], q["start"]
-                fits = (n >= 0) & (start + n - 1 <= total_len)
-                text = F.when(fits, F.substr(value, start, n).cast("string"))
-                int_text = F.when(raw.isNotNull(), wrap_int32(n).cast("string"))
-                val = F.when(t == "string", text).when(t == "int", int_text)
-                nxt = F.when(t == "string", F.when(fits, start + n)).when(t == "int", F.when(raw.isNotNull(), start))
-                return F.struct(nxt.cast("long").alias("pos"), F.concat(acc["vals"], F.array(val)).alias("vals"))
-
-            return let(F.struct(unzigzag(raw).alias("n"), (p + length).alias("start")), with_parts)
-
-        return _varint(value, p, field)
-
-    return F.aggregate(F.array(*[F.lit(t) for t in types]), init, step)
+def read_varint(buf: bytes, pos: int) -> tuple[int, int] | None:
+    """(raw value, next position) of the varint at 0-based ``pos``, or None
+    when it runs past the end or is longer than 5 bytes."""
+    raw = 0
+    for i in range(MAX_VARINT_BYTES):
+        at = pos + i
+        if at >= len(buf):
+            return None
+        b = buf[at]
+        raw |= (b & 0x7F) << (7 * i)
+        if b < 0x80:
+            return raw, at + 1
+    return None
+
+
+def decode_body(buf: bytes, types: list[str]) -> list | None:
+    """Field values of an Avro record body starting at byte 5 of a framed
+    value, or None when the body is corrupt. Ints wrap into 32 bits."""
+    pos = 5
+    out = []
+    for typ in types:
+        got = read_varint(buf, pos)
+        if got is None:
+            return None
+        raw, pos = got
+        n = (raw >> 1) ^ -(raw & 1)
+        if typ == "string":
+            if n < 0 or pos + n > len(buf):
+                return None
+            out.append(buf[pos:pos + n].decode("utf-8", errors="replace"))
+            pos += n
+        elif typ == "int":
+            out.append(((n + 2**31) % 2**32) - 2**31)
+        else:
+            return None
+    return out
 
 
 def unzigzag(raw: Column) -> Column:

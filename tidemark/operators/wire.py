@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import avro
 from tidemark.sources.logs import BOOKS_TOPIC, COUNTS_TOPIC, ORDERS_TOPIC
@@ -75,33 +76,65 @@ def _col_name(sid: int, name: str) -> str:
     return f"_w{sid}_{name}"
 
 
+def _decoded_fields(schemas: list[WriterSchema]) -> list[tuple[str, str]]:
+    cols = []
+    for s in schemas:
+        cols += [(_col_name(s.schema_id, name), typ) for name, typ in s.fields]
+        cols.append((f"_w{s.schema_id}__ok", "ok"))
+    return cols
+
+
 def decode_bodies(df: DataFrame, registry: dict[int, WriterSchema], value: str = "value") -> DataFrame:
     """Decode each framed value with its writer schema.
 
-    Adds ``_sid`` (the header's schema id), ``_w{sid}_{field}`` for every field
-    of every writer schema (null unless the row uses that schema) and
-    ``_w{sid}__ok`` (the body decoded in full). Each writer schema decodes as
-    one fold over its field types, so the plan stays small however many
-    fields and schemas there are.
+    Adds ``_sid`` (the header's schema id, from built-in expressions),
+    ``_w{sid}_{field}`` for every field of every writer schema (null unless the
+    row uses that schema) and ``_w{sid}__ok`` (the body decoded in full).
+
+    The body is a sequence of variable-length fields, each starting where the
+    previous one ends, which SQL expressions can only express as a chain that
+    Catalyst re-inlines. It is decoded instead by a small varint reader over
+    Arrow batches in ``mapInArrow``: no shuffle, columnar transfer, one pass.
     """
-    v = F.col(value)
-    df = df.withColumn("_sid", avro.header_schema_id(v))
+    import pyarrow as pa
+
+    from tidemark.session import ship_package
+
+    ship_package(df.sparkSession)
+    df = df.withColumn("_sid", avro.header_schema_id(F.col(value)))
     schemas = sorted(registry.values(), key=lambda s: s.schema_id)
-    supported = [s for s in schemas if all(t in ("string", "int") for _, t in s.fields)]
-    df = df.withColumns({f"_w{s.schema_id}__rec": F.when(F.col("_sid") == s.schema_id,
-                                                         avro.decode_record(v, [t for _, t in s.fields]))
-                         for s in supported})
-    out = {}
-    for s in schemas:
-        rec = F.col(f"_w{s.schema_id}__rec") if s in supported else None
-        for j, (name, typ) in enumerate(s.fields):
-            if rec is None:
-                out[_col_name(s.schema_id, name)] = F.lit(None).cast("string")
-                continue
-            text = F.element_at(rec["vals"], j + 1)
-            out[_col_name(s.schema_id, name)] = text.cast("int") if typ == "int" else text
-        out[f"_w{s.schema_id}__ok"] = rec["pos"].isNotNull() if rec is not None else F.lit(False)
-    return df.withColumns(out).drop(*[f"_w{s.schema_id}__rec" for s in supported])
+    extra = _decoded_fields(schemas)
+    spark_types = {"string": "string", "int": "int", "ok": "boolean"}
+    out_schema = T.StructType(
+        list(df.schema.fields)
+        + [T.StructField(n, T.StringType() if t not in spark_types else
+                         {"string": T.StringType(), "int": T.IntegerType(), "ok": T.BooleanType()}[t])
+           for n, t in extra])
+    plan = {s.schema_id: [t for _, t in s.fields] for s in schemas}
+    arrow_types = {"string": pa.string(), "int": pa.int32(), "ok": pa.bool_()}
+    value_name = value
+
+    def decode(batches):
+        for batch in batches:
+            values = batch.column(value_name).to_pylist()
+            sids = batch.column("_sid").to_pylist()
+            cols = {n: [None] * len(values) for n, _ in extra}
+            for i, (v, sid) in enumerate(zip(values, sids)):
+                types = plan.get(sid)
+                if types is None or v is None:
+                    continue
+                vals = avro.decode_body(v, types)
+                cols[f"_w{sid}__ok"][i] = vals is not None
+                if vals is not None:
+                    for (name, _), x in zip(registry[sid].fields, vals):
+                        cols[_col_name(sid, name)][i] = x
+            arrays = list(batch.columns) + [pa.array(cols[n], type=arrow_types.get(t, pa.string()))
+                                            for n, t in extra]
+            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out_schema.fields])
+
+    decoded = df.mapInArrow(decode, out_schema)
+    return decoded.withColumns({f"_w{s.schema_id}__ok": F.coalesce(F.col(f"_w{s.schema_id}__ok"), F.lit(False))
+                                for s in schemas})
 
 
 def reader_field(registry: dict[int, WriterSchema], reader: list[tuple[str, str]], name: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tidemark.functions.scalars import name_uuid
 from tidemark.operators.changelog import deleted_keys, latest_per_key, live_books
 from tidemark.operators.scan import Running, offset_chunk, segmented_scan
+from tidemark.session import ship_package
 from tidemark.sources import logs
 
 
@@ -113,6 +114,7 @@ BOOK_CHECKS = ["null_key", "tombstone", "key_differs", "empty_title", "untrimmed
 
 def book_checks(book_log: DataFrame) -> DataFrame:
     """Distinct book records with the array of data checks each one fails."""
+    ship_package(book_log.sparkSession)
     rows = book_log.distinct()
     title = F.col("value.book_title")
     live = F.col("value").isNotNull()
