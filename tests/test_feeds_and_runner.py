@@ -19,7 +19,9 @@ def test_live_feed_publishes_decodable_records(spark, small):
     q = start_live_feeds(spark, small, f"{base}/out", f"{base}/ck", trigger="1 second")
     try:
         # the rate source never runs dry: let it tick for a while, then stop
-        time.sleep(12)
+        deadline = time.time() + 120
+        while time.time() < deadline and sum(p["numInputRows"] for p in q.recentProgress) < 20:
+            time.sleep(1)
     finally:
         q.stop()
     orders = spark.read.parquet(f"{base}/out/{logs.ORDERS_TOPIC}")
