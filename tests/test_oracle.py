@@ -31,6 +31,9 @@ CASES = {
     "card_number_check": (diagnostics.card_number_check, diagnostics.CARD_NUMBER_CHECK_SQL, False),
     "running_units_by_book": (history.running_units_by_book, history.RUNNING_UNITS_BY_BOOK_SQL, True),
     "book_count_changes": (history.book_count_changes, history.BOOK_COUNT_CHANGES_SQL, True),
+    "coalesced_count_updates": (history.coalesced_count_updates, history.COALESCED_COUNT_UPDATES_SQL, True),
+    "duplicate_deliveries": (diagnostics.duplicate_deliveries, diagnostics.DUPLICATE_DELIVERIES_SQL, False),
+    "book_quality_report": (books.book_quality_report, books.BOOK_QUALITY_REPORT_SQL, False),
     "book_totals_at_time": (history.book_totals_at_time, history.BOOK_TOTALS_AT_TIME_SQL, True),
     "merge_book_totals": (history.merge_book_totals, totals.BOOK_TOTALS_SQL, True),
     "schema_usage": (wire.schema_usage, wire.SCHEMA_USAGE_SQL, False),

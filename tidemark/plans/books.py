@@ -235,3 +235,24 @@ FROM e
 """
 
 TITLE_POOL_IDS_SQL = "SELECT title_no, title, " + name_uuid_sql("title") + " AS book_id FROM title_pool"
+
+BOOK_QUALITY_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM book_log),
+c AS (
+  SELECT 'null_key' AS "check", COUNT(*) FILTER (WHERE key IS NULL) AS records FROM d
+  UNION ALL SELECT 'tombstone', COUNT(*) FILTER (WHERE value IS NULL) FROM d
+  UNION ALL SELECT 'key_differs', COUNT(*) FILTER (WHERE key IS NOT NULL AND value IS NOT NULL
+                                                     AND key <> value.book_id) FROM d
+  UNION ALL SELECT 'empty_title', COUNT(*) FILTER (WHERE value IS NOT NULL AND length(value.book_title) = 0) FROM d
+  UNION ALL SELECT 'untrimmed_title', COUNT(*) FILTER (WHERE value IS NOT NULL
+                                                         AND regexp_matches(value.book_title, '^\\s|\\s$')) FROM d
+  UNION ALL SELECT 'doubled_space', COUNT(*) FILTER (WHERE value IS NOT NULL
+                                                       AND contains(value.book_title, '  ')) FROM d
+  UNION ALL SELECT 'not_nfc', COUNT(*) FILTER (WHERE value IS NOT NULL
+                                                 AND nfc_normalize(value.book_title) <> value.book_title) FROM d
+  UNION ALL SELECT 'long_title', COUNT(*) FILTER (WHERE value IS NOT NULL AND length(value.book_title) > 1000) FROM d
+  UNION ALL SELECT 'duplicate_row', (SELECT COUNT(*) FROM book_log)
+                                    - (SELECT COUNT(*) FROM (SELECT DISTINCT topic, "partition", "offset" FROM book_log))
+)
+SELECT "check", CAST(records AS BIGINT) AS records FROM c
+"""

@@ -321,3 +321,11 @@ SELECT "partition", "offset", card_number, digits,
               FOR i IN range(1, length(digits) + 1)]) % 10 = 0), false) AS valid
 FROM c
 """
+
+DUPLICATE_DELIVERIES_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{t}' AS source_table, topic, "partition", "offset", COUNT(*) AS copies,
+       COUNT(DISTINCT (key, value, "timestamp")) + MAX(CASE WHEN (key, value, "timestamp") IS NULL THEN 1 ELSE 0 END)
+         <= 1 AS all_equal
+FROM {t} GROUP BY topic, "partition", "offset" HAVING COUNT(*) >= 2
+""" for t in LOG_TABLES)
