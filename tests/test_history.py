@@ -52,3 +52,25 @@ def test_segmented_scan_equals_plain_window(spark):
                     F.last("v", True).over(wb).alias("pl"), F.max("v").over(wb).alias("pm"))
     cols = ["k", "o", "v", "s", "c", "m", "l", "pl", "pm"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in exp.collect())
+
+
+def test_merge_is_idempotent_and_reaches_the_snapshot(spark):
+    """Merging the later records into the table built up to a cut gives the
+    full snapshot, and applying the same merge again changes nothing."""
+    import datetime as dt
+
+    from trace import T0
+
+    from tidemark.plans.history import apply_merge, key_state, merge_changes, tagged_events, visible_rows
+
+    books, orders, _ = logs_upto(spark)
+    events = tagged_events(books, orders)
+    for cut_s in (0, 5, 9, 13, 20):
+        cut = T0 + dt.timedelta(seconds=cut_s)
+        state = key_state(events.where(F.col("effective_time") <= F.lit(cut)))
+        target = visible_rows(state)
+        changes = merge_changes(state, key_state(events.where(F.col("effective_time") > F.lit(cut))))
+        once = apply_merge(target, changes)
+        twice = apply_merge(once, changes)
+        assert {tuple(r) for r in once.collect()} == FINAL
+        assert {tuple(r) for r in twice.collect()} == FINAL

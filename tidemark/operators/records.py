@@ -76,3 +76,19 @@ def book_rows(book_log: DataFrame) -> DataFrame:
         F.col("value.book_title").alias("book_title"),
         "topic", "partition", "offset", "timestamp",
     )
+
+
+# Largest table broadcast by ``broadcast_if_small``.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as is.
+
+    For tables whose size is bounded by configuration (consumer positions,
+    catalogues), where an equi-join on a coarse key such as (topic, partition)
+    would otherwise send a whole log partition to one task. The size is
+    checked with a bounded ``limit`` count before the hint is given.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -10,7 +10,7 @@ from tidemark.functions.avro import header_schema_id
 from tidemark.functions.scalars import wrap_int32
 from tidemark.operators import wire
 from tidemark.operators.changelog import live_books
-from tidemark.operators.records import distinct_records, order_rows, require_values
+from tidemark.operators.records import broadcast_if_small, distinct_records, require_values
 from tidemark.plans.totals import join_totals, units_per_book
 from tidemark.sources import logs
 
@@ -186,8 +186,9 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     pos = committed_positions(logs.consumer_offsets(spark, tables_dir)).select(
         "group_id", "topic", "partition", "position")
     recs = logs.topic_records(spark, tables_dir).select(*logs.IDENTITY).distinct()
+    pos_small = broadcast_if_small(pos)
     ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    pending = recs.join(pos, ["topic", "partition"]).where(F.col("offset") >= F.col("position")) \
+    pending = recs.join(pos_small, ["topic", "partition"]).where(F.col("offset") >= F.col("position")) \
         .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending"))
     out = pos.join(ends, ["topic", "partition"], "left").join(pending, ["group_id", "topic", "partition"], "left")
     end = F.coalesce(F.col("end_offset"), F.lit(0)).cast("long")
@@ -204,7 +205,7 @@ def records_after_position(envelopes: DataFrame, offsets: DataFrame, group_id: s
     """
     pos = committed_positions(offsets.where(F.col("group_id") == group_id)).select(
         "topic", "partition", "position")
-    hits = envelopes.join(pos, ["topic", "partition"]).where(F.col("offset") >= F.col("position"))
+    hits = envelopes.join(broadcast_if_small(pos), ["topic", "partition"]).where(F.col("offset") >= F.col("position"))
     return distinct_records(hits.select(*envelopes.columns))
 
 
