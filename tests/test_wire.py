@@ -1,5 +1,5 @@
 """Byte-level checks of the Avro encoding and decoding, with an independent
-pure-Python reader as the reference for corruption reasons."""
+pure-Python reader to check the corruption reasons against."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def _py_varint(buf: bytes, pos: int):
 
 
 def py_reason(value: bytes | None, topic: str) -> str | None:
-    """Reference reader written independently of the Spark expressions."""
+    """An independent reader, written separately from the Spark jobs."""
     if value is None:
         return None
     if len(value) == 0:
@@ -98,7 +98,7 @@ def py_reason(value: bytes | None, topic: str) -> str | None:
     return None
 
 
-def test_corruption_reasons_match_reference_reader(spark):
+def test_corruption_reasons_match_independent_reader(spark):
     good = bytes.fromhex("0000000001" + "02410A416C706861")
     # made-up corrupt values covering each failure of the framing and body
     cases = [
@@ -138,7 +138,7 @@ def test_round_trip_of_typed_logs(spark, small):
     assert rows_of(back.select("partition", "offset", "key", "book_id", "book_title")) == rows_of(original)
 
 
-def test_corrupt_report_matches_reference_reader(spark, medium):
+def test_corrupt_report_matches_independent_reader(spark, medium):
     env = logs.topic_records(spark, medium).dropDuplicates(["topic", "partition", "offset"]).collect()
     reg = wire.load_registry(logs.registry_schemas(spark, medium))
     REGISTRY_SAVED = dict(REGISTRY)

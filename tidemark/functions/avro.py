@@ -1,11 +1,14 @@
-"""The Avro binary encoding of flat records of ``string`` and ``int`` fields,
-written as built-in column expressions.
+"""The Avro binary encoding of flat records of ``string`` and ``int`` fields.
 
 An int is a zigzag varint: 7 bits per byte, low group first, the high bit set
 on every byte but the last. A string is its UTF-8 byte length as such a varint,
 then the bytes. A framed value is byte 0x00, a 4-byte big-endian schema id,
-then the body. These expressions stay inside the JVM and whole-stage code
-generation, so decoding costs no Python round trip per record.
+then the body.
+
+Encoding and the frame header are built-in column expressions, so they stay
+inside whole-stage code generation. A body is a chain of variable-length
+fields, each starting where the previous one ends; ``decode_body`` reads it
+in plain Python and runs inside Arrow-batched ``mapInArrow`` tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalars import wrap_int32
 
 MAX_VARINT_BYTES = 5
 
@@ -103,12 +105,3 @@ def decode_body(buf: bytes, types: list[str]) -> list | None:
         else:
             return None
     return out
-
-
-def unzigzag(raw: Column) -> Column:
-    return F.shiftright(raw, 1).bitwiseXOR(-raw.bitwiseAND(1))
-
-
-def int_value(raw: Column) -> Column:
-    """The int a zigzag varint holds, wrapped into 32 bits as a Java reader would."""
-    return wrap_int32(unzigzag(raw))
