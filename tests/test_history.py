@@ -26,7 +26,7 @@ def test_trace_changes_with_tiny_chunks(spark):
     """One-second chunks put every record of the trace in its own chunk."""
     books, orders, where = logs_upto(spark)
     got = {(r.topic, r.offset): (r.op, r.book_id, r.book_title, r.total)
-           for r in book_count_changes_frame(books, orders, offset_width=1, chunk_seconds=1).collect()}
+           for r in book_count_changes_frame(books, orders, offset_width=1, chunk_seconds=1, adaptive=False).collect()}
     assert got == {where[seq]: change for seq, change in CHANGES.items()}
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.scalars import name_uuid
 from tidemark.operators.changelog import deleted_keys, latest_per_key, live_books
-from tidemark.operators.scan import Running, offset_chunk, segmented_scan
+from tidemark.operators.scan import Running, max_offset, offset_chunk, offsets_fit_one_chunk, segmented_scan
 from tidemark.session import ship_package
 from tidemark.sources import logs
 
@@ -64,7 +64,10 @@ def book_history(book_log: DataFrame, offset_width: int | None = None) -> DataFr
     ).distinct()
     me = F.struct(F.col("deleted"), F.col("book_id"), F.col("book_title"))
     chunk = offset_chunk(F.col("offset")) if offset_width is None else offset_chunk(F.col("offset"), offset_width)
-    return segmented_scan(rows, ["key"], ["offset"], chunk, [Running("previous", "last", me, inclusive=False)])
+    # all records of a key sit in one partition, so offsets bound a key's records
+    bounded = offset_width is None and offsets_fit_one_chunk(max_offset(book_log))
+    return segmented_scan(rows, ["key"], ["offset"], chunk, [Running("previous", "last", me, inclusive=False)],
+                          bounded=bounded)
 
 
 def classify_change(prev: Column) -> Column:

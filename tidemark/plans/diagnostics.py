@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import card_digits, card_valid, is_uuid_text
 from tidemark.operators.records import order_rows, order_rows_lenient
-from tidemark.operators.scan import running_max_by_offset
+from tidemark.operators.scan import OFFSET_CHUNK, max_offset, running_max_by_offset
 from tidemark.plans.books import _report, duplicate_rows
 from tidemark.sources import logs
 
@@ -66,10 +66,12 @@ def late_records(spark: SparkSession, tables_dir: str, offset_width: int | None
     """
     parts = []
     for name in LOG_TABLES:
-        df = logs.read_table(spark, tables_dir, name).select(*logs.IDENTITY, "timestamp").distinct()
-        kw = {} if offset_width is None else {"width": offset_width}
+        raw = logs.read_table(spark, tables_dir, name)
+        df = raw.select(*logs.IDENTITY, "timestamp").distinct()
+        width = offset_width or OFFSET_CHUNK
+        largest = max_offset(raw) if offset_width is None else None
         scanned = running_max_by_offset(df, ["topic", "partition"], "timestamp", "max_earlier",
-                                        inclusive=False, **kw)
+                                        inclusive=False, width=width, largest_offset=largest)
         parts.append(scanned.where(F.col("max_earlier") > F.col("timestamp")).select(
             F.lit(name).alias("source_table"), *logs.IDENTITY, "timestamp", "max_earlier",
             (F.unix_micros("max_earlier") - F.unix_micros("timestamp")).alias("lateness_us")))
