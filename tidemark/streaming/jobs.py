@@ -35,6 +35,12 @@ def _stream(spark: SparkSession, source_dir: str, name: str, glob: str | None =
                                   glob=glob or f"{name}.parquet")
 
 
+def _fresh_state(spark: SparkSession) -> dict:
+    """Trigger options for a run on a fresh checkpoint: available-now, with
+    state partitions sized to the cluster's cores."""
+    return {"partitions": max(1, spark.sparkContext.defaultParallelism)}
+
+
 def _read_or_empty(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
     try:
         return read_changelog_table(spark, path, key)
@@ -66,7 +72,8 @@ UNITS_SCHEMA = "book_id STRING, total BIGINT, orders BIGINT"
 def units_by_book_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time totals per book id kept up to date over the orders stream."""
     run = new_run_dir(spark, "units_by_book_stream")
-    q = start_units_by_book(_stream(spark, tables_dir, "order_log"), f"{run}/checkpoint", f"{run}/changes")
+    q = start_units_by_book(_stream(spark, tables_dir, "order_log"), f"{run}/checkpoint", f"{run}/changes",
+                            **_fresh_state(spark))
     q.awaitTermination()
     return _read_or_empty(spark, f"{run}/changes", ["book_id"], UNITS_SCHEMA)
 
@@ -101,7 +108,8 @@ LATEST_BOOKS_SCHEMA = ("key STRING, book_id STRING, book_title STRING, partition
 def latest_books_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current book per key kept up to date as book records stream in."""
     run = new_run_dir(spark, "latest_books_stream")
-    q = start_latest_books(_stream(spark, tables_dir, "book_log"), f"{run}/checkpoint", f"{run}/changes")
+    q = start_latest_books(_stream(spark, tables_dir, "book_log"), f"{run}/checkpoint", f"{run}/changes",
+                           **_fresh_state(spark))
     q.awaitTermination()
     return _read_or_empty(spark, f"{run}/changes", ["key"], LATEST_BOOKS_SCHEMA)
 
@@ -159,7 +167,7 @@ def book_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The totals kept up to date as books and orders arrive, as upserts and deletes."""
     run = new_run_dir(spark, "book_totals_stream")
     q = start_book_totals(_stream(spark, tables_dir, "book_log"), _stream(spark, tables_dir, "order_log"),
-                          f"{run}/checkpoint", f"{run}/changes")
+                          f"{run}/checkpoint", f"{run}/changes", **_fresh_state(spark))
     q.awaitTermination()
     return _read_or_empty(spark, f"{run}/changes", ["key"], TOTALS_SCHEMA)
 
@@ -206,7 +214,7 @@ def book_totals_from_wire_stream(spark: SparkSession, tables_dir: str) -> DataFr
     run = new_run_dir(spark, "book_totals_from_wire_stream")
     registry = wire.load_registry(logs.registry_schemas(spark, tables_dir))
     q = start_wire_totals(_stream(spark, tables_dir, "topic_records"), registry, f"{run}/checkpoint",
-                          f"{run}/changes")
+                          f"{run}/changes", **_fresh_state(spark))
     q.awaitTermination()
     t = _read_or_empty(spark, f"{run}/changes", ["key"], WIRE_TOTALS_SCHEMA + ", record_key BINARY")
     return t.select("key", "book_id", "book_title", "total", "count_value")
@@ -223,7 +231,8 @@ def start_dedup_records(envelopes: DataFrame, checkpoint: str, out: str, **trigg
 def dedup_landed_records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw envelopes with landing duplicates dropped, one row per identity."""
     run = new_run_dir(spark, "dedup_landed_records_stream")
-    q = start_dedup_records(_stream(spark, tables_dir, "topic_records"), f"{run}/checkpoint", f"{run}/out")
+    q = start_dedup_records(_stream(spark, tables_dir, "topic_records"), f"{run}/checkpoint", f"{run}/out",
+                            **_fresh_state(spark))
     q.awaitTermination()
     return spark.read.schema(logs.ENVELOPE).parquet(f"{run}/out")
 
@@ -245,6 +254,7 @@ ORDER_SCAN_SCHEMA = ("key STRING, order_id STRING, book_id STRING, quantity INT,
 def scan_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders topic read as an append-only typed stream, one row per record."""
     run = new_run_dir(spark, "scan_order_stream")
-    q = start_order_scan(_stream(spark, tables_dir, "order_log"), f"{run}/checkpoint", f"{run}/out")
+    q = start_order_scan(_stream(spark, tables_dir, "order_log"), f"{run}/checkpoint", f"{run}/out",
+                         **_fresh_state(spark))
     q.awaitTermination()
     return spark.read.schema(ORDER_SCAN_SCHEMA).parquet(f"{run}/out")

@@ -11,6 +11,7 @@ plain snapshot when the changelog grows long.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,24 +62,47 @@ def compact_changelog(spark: SparkSession, path: str, key: list[str], out_path:
     read_changelog_table(spark, path, key).write.mode("overwrite").parquet(out_path)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start queries with ``n`` state partitions (a new checkpoint keeps the
+    count it starts with); the session setting is restored afterwards."""
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def start_update_query(df: DataFrame, checkpoint: str, sink: ChangelogSink, available_now: bool = True,
-                       processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start an update-mode query into a changelog sink."""
+                       processing_time: str | None = None, name: str | None = None,
+                       partitions: int | None = None) -> StreamingQuery:
+    """Start an update-mode query into a changelog sink.
+
+    ``partitions`` sizes the keyed state of a new checkpoint; an existing
+    checkpoint keeps its own count.
+    """
     prefer_rocksdb(df.sparkSession)
     writer: DataStreamWriter = df.writeStream.outputMode("update").foreachBatch(sink) \
         .option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start()
 
 
 def start_append_query(df: DataFrame, checkpoint: str, out_path: str, available_now: bool = True,
-                       processing_time: str | None = None) -> StreamingQuery:
+                       processing_time: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start an append-mode query into a Parquet file sink (exactly-once through
     the sink's own metadata log)."""
     prefer_rocksdb(df.sparkSession)
     writer = df.writeStream.outputMode("append").format("parquet") \
         .option("checkpointLocation", checkpoint).option("path", out_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start()
