@@ -29,6 +29,7 @@ CASES = {
     "orders_before_book": (diagnostics.orders_before_book, diagnostics.ORDERS_BEFORE_BOOK_SQL, True),
     "hot_book_keys": (diagnostics.hot_book_keys, diagnostics.HOT_BOOK_KEYS_SQL, False),
     "card_number_check": (diagnostics.card_number_check, diagnostics.CARD_NUMBER_CHECK_SQL, False),
+    "order_quality_report": (diagnostics.order_quality_report, diagnostics.ORDER_QUALITY_REPORT_SQL, False),
     "running_units_by_book": (history.running_units_by_book, history.RUNNING_UNITS_BY_BOOK_SQL, True),
     "book_count_changes": (history.book_count_changes, history.BOOK_COUNT_CHANGES_SQL, True),
     "coalesced_count_updates": (history.coalesced_count_updates, history.COALESCED_COUNT_UPDATES_SQL, True),
@@ -37,6 +38,7 @@ CASES = {
     "book_totals_at_time": (history.book_totals_at_time, history.BOOK_TOTALS_AT_TIME_SQL, True),
     "merge_book_totals": (history.merge_book_totals, totals.BOOK_TOTALS_SQL, True),
     "schema_usage": (wire.schema_usage, wire.SCHEMA_USAGE_SQL, False),
+    "resolve_writer_schemas": (wire.resolve_writer_schemas, wire.RESOLVE_WRITER_SCHEMAS_SQL, False),
     "latest_committed_offsets": (wire.latest_committed_offsets, wire.LATEST_COMMITTED_OFFSETS_SQL, False),
     "consumer_lag": (wire.consumer_lag, wire.CONSUMER_LAG_SQL, False),
     "records_from_offsets": (wire.records_from_offsets, wire.RECORDS_FROM_OFFSETS_SQL, False),

@@ -331,3 +331,37 @@ SELECT '{t}' AS source_table, topic, "partition", "offset", COUNT(*) AS copies,
          <= 1 AS all_equal
 FROM {t} GROUP BY topic, "partition", "offset" HAVING COUNT(*) >= 2
 """ for t in LOG_TABLES)
+
+
+def card_valid_sql(card: str) -> str:
+    """DuckDB SQL: the card has 12 to 19 digits after removing spaces and hyphens and passes Luhn."""
+    d = f"regexp_replace({card}, '[ -]', '', 'g')"
+    digit = f"TRY_CAST(substr(reverse({d}), i, 1) AS INTEGER)"
+    return f"""COALESCE(regexp_full_match({d}, '[0-9]{{12,19}}') AND (
+    list_sum([CASE WHEN (i % 2) = 0 THEN (CASE WHEN {digit} * 2 > 9 THEN {digit} * 2 - 9 ELSE {digit} * 2 END)
+                   ELSE {digit} END FOR i IN range(1, length({d}) + 1)]) % 10 = 0), false)"""
+
+
+ORDER_QUALITY_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_log),
+ids AS (SELECT value.order_id AS order_id, COUNT(*) AS n FROM d WHERE value IS NOT NULL GROUP BY 1),
+x AS (
+  SELECT d.*, ids.n AS id_records FROM d LEFT JOIN ids ON ids.order_id = d.value.order_id
+),
+c AS (
+  SELECT 'null_value' AS "check", COUNT(*) FILTER (WHERE value IS NULL) AS records FROM x
+  UNION ALL SELECT 'null_key', COUNT(*) FILTER (WHERE key IS NULL) FROM x
+  UNION ALL SELECT 'key_differs', COUNT(*) FILTER (WHERE key IS NOT NULL AND value IS NOT NULL
+                                                     AND key <> value.order_id) FROM x
+  UNION ALL SELECT 'non_positive_quantity', COUNT(*) FILTER (WHERE value IS NOT NULL AND value.quantity <= 0) FROM x
+  UNION ALL SELECT 'malformed_book_id', COUNT(*) FILTER (WHERE value IS NOT NULL AND NOT COALESCE(
+      regexp_full_match(value.book_id, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'), false)) FROM x
+  UNION ALL SELECT 'unknown_book', COUNT(*) FILTER (WHERE value IS NOT NULL AND value.book_id NOT IN
+      (SELECT key FROM book_log WHERE key IS NOT NULL)) FROM x
+  UNION ALL SELECT 'card_invalid', COUNT(*) FILTER (WHERE value IS NOT NULL AND NOT """ + card_valid_sql(
+    "value.card_number") + """) FROM x
+  UNION ALL SELECT 'repeated_order_id', COUNT(*) FILTER (WHERE value IS NOT NULL AND id_records >= 2) FROM x
+  UNION ALL SELECT 'duplicate_row', (SELECT COUNT(*) FROM order_log) - (SELECT COUNT(*) FROM d)
+)
+SELECT "check", CAST(records AS BIGINT) AS records FROM c
+"""

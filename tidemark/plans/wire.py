@@ -294,3 +294,30 @@ SELECT DISTINCT ON (r.topic, r."partition", r."offset") r.*
 FROM topic_records r JOIN p ON p.topic = r.topic AND p."partition" = r."partition"
 WHERE p.group_id = '""" + DEFAULT_GROUP + """' AND r."offset" >= p.position
 """
+
+
+def _reader_check_sql(fields: list[tuple[str, str]]) -> str:
+    return " AND ".join(
+        f"len(list_filter(s.fields, lambda x: x.name = '{n}' AND x.type = '{t}')) > 0" for n, t in fields)
+
+
+RESOLVE_WRITER_SCHEMAS_SQL = """
+WITH e AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records WHERE value IS NOT NULL),
+h AS (
+  SELECT topic, "partition", "offset",
+    CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+         THEN CAST(('0x' || substr(hex(value), 3, 8))::BIGINT AS INTEGER) END AS schema_id
+  FROM e
+), r AS (
+  SELECT schema_id, subject, version,
+         json_transform(schema, '{"fields": [{"name": "VARCHAR", "type": "VARCHAR"}]}') AS s
+  FROM registry_schemas
+)
+SELECT h.topic, h."partition", h."offset", h.schema_id, r.subject, r.version,
+  CASE WHEN r.subject IS NULL THEN NULL
+       WHEN h.topic = 'shop.books' THEN """ + _reader_check_sql(wire.BOOK_READER) + """
+       WHEN h.topic = 'shop.orders' THEN """ + _reader_check_sql(wire.ORDER_READER) + """
+       WHEN h.topic = 'shop.counts' THEN """ + _reader_check_sql(wire.COUNT_READER) + """
+  END AS compatible
+FROM h LEFT JOIN r ON r.schema_id = h.schema_id
+"""
