@@ -206,6 +206,21 @@ def start_wire_totals(envelopes: DataFrame, registry: dict[int, wire.WriterSchem
                               ChangelogSink(out, _count_records), **trigger)
 
 
+def start_wire_totals_to_kafka(envelopes: DataFrame, registry: dict[int, wire.WriterSchema], checkpoint: str,
+                               bootstrap: str, topic: str, extra: dict | None = None, **trigger) -> StreamingQuery:
+    """The wire-level totals published straight to a Kafka counts topic: Count
+    records keyed by the UTF-8 book key, tombstones for hidden keys. Needs the
+    Kafka connector on the classpath (not available in this test environment)."""
+    from tidemark.sources.kafka import write_records
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        recs = _count_records(batch)
+        write_records(recs.select(F.col("record_key").alias("key"), F.col("count_value").alias("value")),
+                      bootstrap, topic, extra)
+
+    return start_update_query(wire_state_frame(envelopes, registry), checkpoint, publish, **trigger)
+
+
 WIRE_TOTALS_SCHEMA = "key STRING, book_id STRING, book_title STRING, total BIGINT, count_value BINARY"
 
 

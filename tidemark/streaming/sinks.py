@@ -78,10 +78,11 @@ def state_partitions(spark: SparkSession, n: int | None):
         spark.conf.set(key, old)
 
 
-def start_update_query(df: DataFrame, checkpoint: str, sink: ChangelogSink, available_now: bool = True,
+def start_update_query(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
+                       available_now: bool = True,
                        processing_time: str | None = None, name: str | None = None,
                        partitions: int | None = None) -> StreamingQuery:
-    """Start an update-mode query into a changelog sink.
+    """Start an update-mode query into a ``foreachBatch`` sink (usually a ``ChangelogSink``).
 
     ``partitions`` sizes the keyed state of a new checkpoint; an existing
     checkpoint keeps its own count.
