@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import card_number, draw, draw_int, name_uuid, random_uuid
@@ -33,7 +33,6 @@ def _indexed_pool(pool: DataFrame) -> tuple[DataFrame, int]:
     n = pool.count()
     if n == 0:
         raise ValueError("title pool is empty")
-    from pyspark.sql import Window
     # the pool is a small catalogue table; a single ordered window over it is cheap
     indexed = pool.select("title", F.row_number().over(Window.orderBy("title_no")).alias("_i")) \
         .select("title", (F.col("_i") - 1).cast("long").alias("_pool_index"))
@@ -52,7 +51,7 @@ def books_frame(spark: SparkSession, pool: DataFrame, n: int, seed: int) -> Data
         "row_no", name_uuid(F.col("title")).alias("book_id"), F.col("title").alias("book_title"))
 
 
-def orders_frame(spark: SparkSession, pool: DataFrame, n: int, seed: int, row_no: Column | None = None) -> DataFrame:
+def orders_frame(spark: SparkSession, pool: DataFrame, n: int, seed: int) -> DataFrame:
     rows = spark.range(n).select(F.col("id").alias("row_no"))
     r = F.col("row_no")
     return _with_title(rows, pool, seed, "order_title").select(
@@ -154,7 +153,6 @@ def append_orders_on_demand(spark: SparkSession, tables_dir: str, n: int = 100,
     per topic partition, so the frame they form is small.
     """
     log = logs.order_log(spark, tables_dir)
-    from pyspark.sql import Window
     ends = log.groupBy("partition").agg(F.max("offset").alias("max_offset"))
     # one row per topic partition: a single ordered window is bounded by the partition count
     ends = ends.select("partition", "max_offset",

@@ -3,7 +3,7 @@ the totals computed straight from the wire, and consumer positions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.avro import header_schema_id
@@ -11,7 +11,7 @@ from tidemark.functions.scalars import wrap_int32
 from tidemark.operators import wire
 from tidemark.operators.changelog import live_books
 from tidemark.operators.records import broadcast_if_small, distinct_records, require_values
-from tidemark.plans.totals import join_totals, units_per_book
+from tidemark.plans.totals import book_totals, join_totals, units_per_book
 from tidemark.sources import logs
 
 # ---------------------------------------------------------------- decoding
@@ -111,7 +111,6 @@ def encode_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The totals rows as keyed Count records (total wrapped to 32 bits)."""
-    from tidemark.plans.totals import book_totals
     t = book_totals(spark, tables_dir).withColumn("total_wrapped", wrap_int32(F.col("total")))
     return t.select(wire.utf8_key(F.col("key")).alias("key"),
                     wire.encode_count(F.col("book_id"), F.col("book_title"), F.col("total_wrapped")).alias("value"),
@@ -160,7 +159,6 @@ def committed_positions(offsets: DataFrame) -> DataFrame:
     the number of distinct commits and the number of resets."""
     commits = offsets.distinct()
     latest = F.max(F.struct("committed_at", "committed_offset"))
-    from pyspark.sql import Window
     w = Window.partitionBy("group_id", "topic", "partition").orderBy("committed_at", "committed_offset")
     # commits per group partition are few (one per commit interval), so a plain window is bounded
     flagged = commits.withColumn("_reset", F.col("committed_offset") < F.lag("committed_offset").over(w))
