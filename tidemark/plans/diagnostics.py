@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import card_digits, card_valid, is_uuid_text
-from tidemark.operators.records import order_rows, order_rows_lenient
+from tidemark.operators.records import broadcast_if_small, order_rows, order_rows_lenient
 from tidemark.operators.scan import OFFSET_CHUNK, max_offset, running_max_by_offset
 from tidemark.plans.books import _report, duplicate_rows
 from tidemark.sources import logs
@@ -116,6 +116,9 @@ def orders_before_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = order_rows(logs.order_log(spark, tables_dir), ["book_id", "quantity", "timestamp"])
     per_time = orders.groupBy("book_id", "timestamp").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("quantity").cast("long")).alias("q"))
+    # one row per book key: broadcast when its size allows, so the hot book's
+    # orders are never gathered into one join task
+    first = broadcast_if_small(first)
     joined = per_time.join(first, per_time["book_id"] == first["key"], "inner") \
         .where(F.col("timestamp") < F.col("first_published"))
     return joined.groupBy("key", "first_published").agg(
@@ -189,7 +192,8 @@ def order_checks(order_log: DataFrame, book_log: DataFrame) -> DataFrame:
     (one row per key) and order ids seen in more than one record.
     """
     rows = order_log.distinct()
-    keys = book_log.where(F.col("key").isNotNull()).select(F.col("key").alias("_known")).distinct()
+    keys = broadcast_if_small(
+        book_log.where(F.col("key").isNotNull()).select(F.col("key").alias("_known")).distinct())
     repeated = rows.where(F.col("value").isNotNull()).groupBy(F.col("value.order_id").alias("_rid")) \
         .count().where(F.col("count") >= 2).select("_rid")
     rows = rows.join(keys, rows["value.book_id"] == keys["_known"], "left") \
