@@ -38,6 +38,9 @@ CASES = {
     "book_totals_at_time": (history.book_totals_at_time, history.BOOK_TOTALS_AT_TIME_SQL, True),
     "merge_book_totals": (history.merge_book_totals, totals.BOOK_TOTALS_SQL, True),
     "schema_usage": (wire.schema_usage, wire.SCHEMA_USAGE_SQL, False),
+    "encode_book_records": (wire.encode_book_records, wire.ENCODE_BOOK_RECORDS_SQL, False),
+    "encode_order_records": (wire.encode_order_records, wire.ENCODE_ORDER_RECORDS_SQL, True),
+    "encode_count_records": (wire.encode_count_records, wire.ENCODE_COUNT_RECORDS_SQL, True),
     "resolve_writer_schemas": (wire.resolve_writer_schemas, wire.RESOLVE_WRITER_SCHEMAS_SQL, False),
     "latest_committed_offsets": (wire.latest_committed_offsets, wire.LATEST_COMMITTED_OFFSETS_SQL, False),
     "consumer_lag": (wire.consumer_lag, wire.CONSUMER_LAG_SQL, False),

@@ -11,7 +11,7 @@ from tidemark.functions.scalars import wrap_int32
 from tidemark.operators import wire
 from tidemark.operators.changelog import live_books
 from tidemark.operators.records import broadcast_if_small, distinct_records, require_values
-from tidemark.plans.totals import book_totals, join_totals, units_per_book
+from tidemark.plans.totals import BOOK_TOTALS_SQL, book_totals, join_totals, units_per_book
 from tidemark.sources import logs
 
 # ---------------------------------------------------------------- decoding
@@ -319,3 +319,53 @@ SELECT h.topic, h."partition", h."offset", h.schema_id, r.subject, r.version,
   END AS compatible
 FROM h LEFT JOIN r ON r.schema_id = h.schema_id
 """
+
+
+def _varint_hex_sql(z: str) -> str:
+    """DuckDB SQL: hex of the varint of a non-negative BIGINT below 2^35."""
+    parts = []
+    for i in range(5):
+        more = f"CASE WHEN ({z}) >= {1 << (7 * (i + 1))} THEN 128 ELSE 0 END"
+        byte = f"printf('%02x', ((({z}) >> {7 * i}) & 127) | {more})"
+        parts.append(byte if i == 0 else f"CASE WHEN ({z}) >= {1 << (7 * i)} THEN {byte} ELSE '' END")
+    return " || ".join(parts)
+
+
+def _string_hex_sql(s: str) -> str:
+    return f"{_varint_hex_sql(f'strlen({s}) * 2')} || hex(encode({s}))"
+
+
+def _int_hex_sql(n: str) -> str:
+    z = f"CASE WHEN ({n}) >= 0 THEN CAST({n} AS BIGINT) * 2 ELSE -2 * CAST({n} AS BIGINT) - 1 END"
+    return _varint_hex_sql(z)
+
+
+def _frame_sql(schema_id: int, parts: list[str]) -> str:
+    return "unhex('00" + format(schema_id, "08x") + "' || " + " || ".join(parts) + ")"
+
+
+ENCODE_BOOK_RECORDS_SQL = """
+SELECT encode(key) AS key,
+  CASE WHEN value IS NULL THEN NULL ELSE """ + _frame_sql(
+    wire.BOOK_V1_ID, [_string_hex_sql("value.book_id"), _string_hex_sql("value.book_title")]) + """ END AS value,
+  topic, "partition", "offset", "timestamp"
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM book_log)
+"""
+
+ENCODE_ORDER_RECORDS_SQL = """
+SELECT encode(key) AS key, """ + _frame_sql(
+    wire.ORDER_V1_ID, [_string_hex_sql("value.order_id"), _string_hex_sql("value.book_id"),
+                       _int_hex_sql("value.quantity"), _string_hex_sql("value.card_number")]) + """ AS value,
+  topic, "partition", "offset", "timestamp"
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_log)
+"""
+
+ENCODE_COUNT_RECORDS_SQL = """
+WITH bt AS (""" + BOOK_TOTALS_SQL + """),
+w AS (SELECT *, CAST(((total + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER)
+                  AS total_wrapped FROM bt)
+SELECT encode(key) AS key, """ + _frame_sql(
+    wire.COUNT_V1_ID, [_string_hex_sql("book_id"), _string_hex_sql("book_title"),
+                       _int_hex_sql("total_wrapped")]) + """ AS value, total_wrapped
+FROM w
+"""
