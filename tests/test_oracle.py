@@ -29,6 +29,7 @@ CASES = {
     "orders_before_book": (diagnostics.orders_before_book, diagnostics.ORDERS_BEFORE_BOOK_SQL, True),
     "hot_book_keys": (diagnostics.hot_book_keys, diagnostics.HOT_BOOK_KEYS_SQL, False),
     "card_number_check": (diagnostics.card_number_check, diagnostics.CARD_NUMBER_CHECK_SQL, False),
+    "rekey_orders": (diagnostics.rekey_orders, diagnostics.REKEY_ORDERS_SQL, True),
     "order_quality_report": (diagnostics.order_quality_report, diagnostics.ORDER_QUALITY_REPORT_SQL, False),
     "running_units_by_book": (history.running_units_by_book, history.RUNNING_UNITS_BY_BOOK_SQL, True),
     "book_count_changes": (history.book_count_changes, history.BOOK_COUNT_CHANGES_SQL, True),

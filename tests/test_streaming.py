@@ -67,6 +67,13 @@ def test_latest_books_and_units_streams(spark, small):
     assert rows_of(jobs.units_by_book_stream(spark, small)) == rows_of(totals.units_by_book(spark, small))
 
 
+def test_streams_match_sql(spark, small):
+    from conftest import sql_rows
+    assert rows_of(jobs.scan_order_stream(spark, small)) == sql_rows(small, jobs.SCAN_ORDER_STREAM_SQL)
+    assert rows_of(jobs.dedup_landed_records_stream(spark, small)) == sql_rows(
+        small, jobs.DEDUP_LANDED_RECORDS_STREAM_SQL)
+
+
 def test_dedup_and_scan_streams(spark, small):
     dedup = jobs.dedup_landed_records_stream(spark, small)
     assert rows_of(dedup) == rows_of(logs.topic_records(spark, small).dropDuplicates(["topic", "partition", "offset"]))

@@ -369,3 +369,10 @@ c AS (
 )
 SELECT "check", CAST(records AS BIGINT) AS records FROM c
 """
+
+REKEY_ORDERS_SQL = """
+SELECT value.book_id AS key, key AS source_key, value.order_id AS order_id, value.book_id AS book_id,
+       value.quantity AS quantity, value.card_number AS card_number,
+       "partition" AS source_partition, "offset" AS source_offset
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_log)
+"""

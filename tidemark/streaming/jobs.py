@@ -273,3 +273,15 @@ def scan_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                          **_fresh_state(spark))
     q.awaitTermination()
     return spark.read.schema(ORDER_SCAN_SCHEMA).parquet(f"{run}/out")
+
+
+SCAN_ORDER_STREAM_SQL = """
+SELECT key, value.order_id AS order_id, value.book_id AS book_id, value.quantity AS quantity,
+       value.card_number AS card_number, "partition", "offset", "timestamp"
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_log)
+"""
+
+DEDUP_LANDED_RECORDS_STREAM_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+FROM topic_records
+"""
