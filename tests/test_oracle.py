@@ -40,6 +40,8 @@ CASES = {
     "merge_book_totals": (history.merge_book_totals, totals.BOOK_TOTALS_SQL, True),
     "schema_usage": (wire.schema_usage, wire.SCHEMA_USAGE_SQL, False),
     "encode_book_records": (wire.encode_book_records, wire.ENCODE_BOOK_RECORDS_SQL, False),
+    "decode_book_records": (wire.decode_book_records, wire.DECODE_BOOK_RECORDS_SQL, False),
+    "decode_order_records": (wire.decode_order_records, wire.DECODE_ORDER_RECORDS_SQL, False),
     "encode_order_records": (wire.encode_order_records, wire.ENCODE_ORDER_RECORDS_SQL, True),
     "encode_count_records": (wire.encode_count_records, wire.ENCODE_COUNT_RECORDS_SQL, True),
     "resolve_writer_schemas": (wire.resolve_writer_schemas, wire.RESOLVE_WRITER_SCHEMAS_SQL, False),
@@ -55,14 +57,23 @@ def test_matches_sql_small(spark, small, name):
     assert rows_of(fn(spark, small)) == sql_rows(small, sql)
 
 
-@pytest.mark.parametrize("name", ["book_totals", "book_count_changes", "running_units_by_book", "late_records",
+@pytest.mark.parametrize("name", ["decode_order_records", "book_totals", "book_count_changes", "running_units_by_book", "late_records",
                                   "book_title_history", "hidden_totals", "consumer_lag"])
 def test_matches_sql_medium(spark, medium, name):
     fn, sql, _ = CASES[name]
     assert rows_of(fn(spark, medium)) == sql_rows(medium, sql)
 
 
-@pytest.mark.parametrize("name", sorted(n for n, c in CASES.items() if not c[2]))
+# the odd orders topic carries a tombstone, which decoding orders must reject
+ODD_FAILS = {"decode_order_records"}
+
+
+def test_order_tombstone_fails_decoding(spark, odd):
+    with pytest.raises(Exception, match="tombstone"):
+        wire.decode_order_records(spark, odd).collect()
+
+
+@pytest.mark.parametrize("name", sorted(n for n, c in CASES.items() if not c[2] and n not in ODD_FAILS))
 def test_matches_sql_on_odd_rows(spark, odd, name):
     fn, sql, _ = CASES[name]
     assert rows_of(fn(spark, odd)) == sql_rows(odd, sql)

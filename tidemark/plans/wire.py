@@ -369,3 +369,71 @@ SELECT encode(key) AS key, """ + _frame_sql(
                        _int_hex_sql("total_wrapped")]) + """ AS value, total_wrapped
 FROM w
 """
+
+
+def decode_topic_sql(topic: str, writers: dict[int, list[tuple[str, str]]], reader: list[tuple[str, str]],
+                     tombstones: bool) -> str:
+    """DuckDB SQL decoding one topic's framed values field by field (one CTE per
+    field position), for writer schemas given as {id: [(name, type), ...]}."""
+    depth = max(len(f) for f in writers.values())
+
+    def typ(j: int) -> str:
+        cases = " ".join(f"WHEN {sid} THEN '{f[j][1]}'" for sid, f in writers.items() if j < len(f))
+        return f"CASE sid {cases} END"
+
+    ctes = ["""d0 AS (
+  SELECT *, hex(value) AS h,
+    CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+         THEN CAST(('0x' || substr(hex(value), 3, 8))::BIGINT AS INTEGER) END AS sid,
+    CAST(6 AS BIGINT) AS p0
+  FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records WHERE topic = '""" + topic + """')
+)"""]
+    for j in range(depth):
+        p = f"p{j}"
+        by = f"[TRY_CAST(('0x' || substr(h, 2 * ({p} + i) - 1, 2)) AS INTEGER) FOR i IN range(0, 5)]"
+        ctes.append(f"""b{j} AS (
+  SELECT *, {by} AS bytes{j} FROM d{j}
+)""")
+        ln = f"list_position(list_transform(bytes{j}, lambda b: b < 128), true)"
+        ctes.append(f"""v{j} AS (
+  SELECT *, CASE WHEN {ln} > 0 AND list_count(list_slice(bytes{j}, 1, {ln})) = {ln} THEN {ln} END AS len{j}
+  FROM b{j}
+)""")
+        raw = f"list_sum([(bytes{j}[i + 1] & 127) << (7 * i) FOR i IN range(0, len{j})])"
+        ctes.append(f"""r{j} AS (
+  SELECT *, CAST({raw} AS BIGINT) AS raw{j} FROM v{j}
+)""")
+        n = f"xor(raw{j} >> 1, -(raw{j} & 1))"
+        start = f"({p} + len{j})"
+        text = f"decode(unhex(substr(h, 2 * {start} - 1, 2 * {n})))"
+        ctes.append(f"""d{j + 1} AS (
+  SELECT *,
+    CASE WHEN {typ(j)} = 'string' AND {n} >= 0 THEN {text}
+         WHEN {typ(j)} = 'int' THEN CAST(CAST((({n} + 2147483648) % 4294967296 + 4294967296) % 4294967296
+                                          - 2147483648 AS INTEGER) AS VARCHAR) END AS f{j},
+    CASE WHEN {typ(j)} = 'string' THEN {start} + {n} ELSE {start} END AS p{j + 1}
+  FROM r{j}
+)""")
+    cols = []
+    for name, t in reader:
+        cases = " ".join(f"WHEN {sid} THEN f{[n for n, _ in f].index(name)}" for sid, f in writers.items())
+        expr = f"CASE sid {cases} END"
+        cols.append(f"CAST({expr} AS {'INTEGER' if t == 'int' else 'VARCHAR'}) AS {name}")
+    deleted = "value IS NULL AS deleted, " if tombstones else ""
+    return ("WITH " + ",\n".join(ctes) + f"""
+SELECT "partition", "offset", "timestamp", decode(key) AS key, {deleted}
+  CASE WHEN value IS NOT NULL THEN sid END AS schema_id, """ + ", ".join(cols) + f"""
+FROM d{depth}""")
+
+
+# Writer schemas in the registry for the books and orders topics, by id, in
+# writer field order (the Count record is also readable as a Book).
+BOOK_WRITERS_SQL = {1: [("book_id", "string"), ("book_title", "string")],
+                    3: [("book_id", "string"), ("book_title", "string"), ("total", "int")],
+                    5: [("book_id", "string"), ("book_title", "string"), ("edition", "int")]}
+ORDER_WRITERS_SQL = {2: [("order_id", "string"), ("book_id", "string"), ("quantity", "int"), ("card_number", "string")],
+                     4: [("order_id", "string"), ("quantity", "int"), ("book_id", "string"), ("card_number", "string"),
+                         ("channel", "string")]}
+
+DECODE_BOOK_RECORDS_SQL = decode_topic_sql(logs.BOOKS_TOPIC, BOOK_WRITERS_SQL, wire.BOOK_READER, True)
+DECODE_ORDER_RECORDS_SQL = decode_topic_sql(logs.ORDERS_TOPIC, ORDER_WRITERS_SQL, wire.ORDER_READER, False)
