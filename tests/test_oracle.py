@@ -42,6 +42,7 @@ CASES = {
     "encode_book_records": (wire.encode_book_records, wire.ENCODE_BOOK_RECORDS_SQL, False),
     "decode_book_records": (wire.decode_book_records, wire.DECODE_BOOK_RECORDS_SQL, False),
     "decode_order_records": (wire.decode_order_records, wire.DECODE_ORDER_RECORDS_SQL, False),
+    "book_totals_from_wire": (wire.book_totals_from_wire, wire.BOOK_TOTALS_FROM_WIRE_SQL, False),
     "encode_order_records": (wire.encode_order_records, wire.ENCODE_ORDER_RECORDS_SQL, True),
     "encode_count_records": (wire.encode_count_records, wire.ENCODE_COUNT_RECORDS_SQL, True),
     "resolve_writer_schemas": (wire.resolve_writer_schemas, wire.RESOLVE_WRITER_SCHEMAS_SQL, False),
@@ -65,7 +66,7 @@ def test_matches_sql_medium(spark, medium, name):
 
 
 # the odd orders topic carries a tombstone, which decoding orders must reject
-ODD_FAILS = {"decode_order_records"}
+ODD_FAILS = {"decode_order_records", "book_totals_from_wire"}
 
 
 def test_order_tombstone_fails_decoding(spark, odd):

@@ -437,3 +437,18 @@ ORDER_WRITERS_SQL = {2: [("order_id", "string"), ("book_id", "string"), ("quanti
 
 DECODE_BOOK_RECORDS_SQL = decode_topic_sql(logs.BOOKS_TOPIC, BOOK_WRITERS_SQL, wire.BOOK_READER, True)
 DECODE_ORDER_RECORDS_SQL = decode_topic_sql(logs.ORDERS_TOPIC, ORDER_WRITERS_SQL, wire.ORDER_READER, False)
+
+BOOK_TOTALS_FROM_WIRE_SQL = """
+WITH b AS (""" + DECODE_BOOK_RECORDS_SQL + """),
+o AS (""" + DECODE_ORDER_RECORDS_SQL + """),
+t AS (SELECT book_id, CAST(SUM(CAST(quantity AS BIGINT)) AS BIGINT) AS total FROM o GROUP BY book_id),
+cur AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) AS rn FROM b WHERE key IS NOT NULL),
+j AS (
+  SELECT cur.key, cur.book_id, cur.book_title, t.total,
+    CAST(((t.total + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER) AS w
+  FROM cur JOIN t ON t.book_id = cur.key WHERE cur.rn = 1 AND NOT cur.deleted
+)
+SELECT key, book_id, book_title, total, """ + _frame_sql(
+    wire.COUNT_V1_ID, [_string_hex_sql("book_id"), _string_hex_sql("book_title"), _int_hex_sql("w")]) + """ AS count_value
+FROM j
+"""
