@@ -22,8 +22,9 @@ from tidemark.session import new_run_dir, ship_package
 THRESHOLD = 0.9
 #: Vectors in a block; a task holds two blocks.
 BLOCK = 8_192
-#: Radius of the first level, and the most vector pairs that two nodes compare at once.
-TOP_RADIUS, COMPARED = 1.0, 1 << 20
+#: Radius of the first level: about the distance at which vectors link, since wider nodes
+#: would almost all have to be opened. Then the most vector pairs that two nodes compare at once.
+TOP_RADIUS, COMPARED = 0.45, 1 << 20
 
 
 def cover(x: np.ndarray, radius: float, chunk: int = 256) -> np.ndarray:
