@@ -26,8 +26,9 @@ from tidemark.session import new_run_dir, ship_package
 
 #: Bytes of a window, and of the pieces that anchors are chosen from.
 WINDOW, PIECE = 100, 32
-#: Bytes of strings that one task sorts together; an anchor's strings are never divided.
-SORTED_AT_ONCE = 4 << 20
+#: Bytes of strings sorted together, so few that the work stays in a processor's cache; an
+#: anchor's strings are never divided.
+SORTED_AT_ONCE = 256 << 10
 BYTE_VALUES = np.random.default_rng(21).integers(1, 1 << 63, 256, np.uint64)
 
 
