@@ -25,10 +25,10 @@ from tidemark.llm.shingles import FACTOR, INVERSE, mix, powers, slices
 from tidemark.session import new_run_dir, ship_package
 
 #: Bytes of a window, and of the pieces that anchors are chosen from.
-WINDOW, PIECE = 100, 32
+WINDOW, PIECE = 100, 48
 #: Bytes of strings sorted together, so few that the work stays in a processor's cache; an
 #: anchor's strings are never divided.
-SORTED_AT_ONCE = 256 << 10
+SORTED_AT_ONCE = 48 << 10
 BYTE_VALUES = np.random.default_rng(21).integers(1, 1 << 63, 256, np.uint64)
 
 
