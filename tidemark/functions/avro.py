@@ -64,9 +64,10 @@ def record_bytes(fields: list[tuple[str, Column]]) -> Column:
 
 
 def header_schema_id(value: Column) -> Column:
-    """Bytes 1 to 4 as a big-endian int when the value is framed, else null."""
+    """Bytes 1 to 4 as a big-endian signed int when the value is framed, else null."""
     framed = (F.octet_length(value) >= 5) & (F.substring(value, 1, 1) == F.unhex(F.lit("00")))
-    return F.when(framed, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long").cast("int"))
+    unsigned = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
+    return F.when(framed, F.when(unsigned < 1 << 31, unsigned).otherwise(unsigned - (1 << 32)).cast("int"))
 
 
 def read_varint(buf: bytes, pos: int) -> tuple[int, int] | None:

@@ -157,10 +157,11 @@ def append_orders_on_demand(spark: SparkSession, tables_dir: str, n: int = 100,
     # one row per topic partition: a single ordered window is bounded by the partition count
     ends = ends.select("partition", "max_offset",
                        (F.row_number().over(Window.orderBy("partition")) - 1).alias("_slot"))
-    n_parts = ends.count()
+    n_parts, last_offsets = ends.agg(F.count("*"), F.sum("max_offset")).first()
     if n_parts == 0:
         raise ValueError("orders log has no partitions to append to")
-    salt = int(requested_at.timestamp() * 1_000_000)
+    # offsets only grow, so a repeated request draws other orders
+    salt = int(requested_at.timestamp() * 1_000_000) + 1_000_003 * last_offsets
     fresh = orders_frame(spark, logs.title_pool(spark, tables_dir), n, seed + salt)
     placed = fresh.withColumn("_slot", F.pmod(F.col("row_no"), F.lit(n_parts))) \
         .join(F.broadcast(ends), "_slot") \

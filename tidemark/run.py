@@ -48,6 +48,9 @@ BATCH = {
     "append_orders_on_demand": generate.append_orders_on_demand,
 }
 
+#: Jobs that add records to a topic; what the output already holds stays.
+PUBLISHERS = {"publish_book_feed", "publish_order_feed", "append_orders_on_demand"}
+
 WRITERS = {
     "book_totals": totals.write_book_totals,
     "compact_book_log": books.write_compacted_book_log,
@@ -100,7 +103,8 @@ def main(argv: list[str] | None = None) -> None:
     if job in WRITERS:
         WRITERS[job](spark, tables_dir, out)
     else:
-        BATCH[job](spark, tables_dir).write.mode("overwrite").parquet(out)
+        mode = "append" if job in PUBLISHERS else "overwrite"
+        BATCH[job](spark, tables_dir).write.mode(mode).parquet(out)
 
 
 if __name__ == "__main__":

@@ -92,13 +92,22 @@ def read_table_stream(spark: SparkSession, source_dir: str, name: str,
                       max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """A landed table read as a file stream with its declared schema.
 
-    ``source_dir`` is the folder the files of the table land in; ``glob``
-    picks this table's files when several tables share the folder.
+    A table stored as a folder is streamed from that folder, so files that land in it
+    later are picked up. Otherwise ``source_dir`` holds the table's files, and ``glob`` picks
+    them when several tables share it. A table without any file is an error.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(table_path(source_dir, name))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(folder) and files.getFileStatus(folder).isDirectory():
+        return reader.parquet(table_path(source_dir, name))
+    pattern = glob or f"{name}*.parquet"
+    if not files.globStatus(hadoop.Path(source_dir, pattern)):
+        raise FileNotFoundError(f"no files of table {name} in {source_dir}")
+    return reader.option("pathGlobFilter", pattern).parquet(source_dir)
 
 
 def book_log(spark: SparkSession, tables_dir: str) -> DataFrame:
