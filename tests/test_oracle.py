@@ -13,7 +13,7 @@ CASES = {
     "units_by_book": (totals.units_by_book, totals.UNITS_BY_BOOK_SQL, True),
     "book_counts_as_published": (totals.book_counts_as_published, totals.BOOK_COUNTS_AS_PUBLISHED_SQL, True),
     "total_overflow_books": (totals.total_overflow_books, totals.TOTAL_OVERFLOW_BOOKS_SQL, True),
-    "hidden_totals": (totals.hidden_totals, totals.HIDDEN_TOTALS_SQL, True),
+    "hidden_totals": (totals.hidden_totals, totals.HIDDEN_TOTALS_SQL, False),
     "books_without_orders": (totals.books_without_orders, totals.BOOKS_WITHOUT_ORDERS_SQL, False),
     "latest_books": (books.latest_books, books.LATEST_BOOKS_SQL, False),
     "compact_book_log": (books.compact_book_log, books.COMPACT_BOOK_LOG_SQL, False),
@@ -26,7 +26,7 @@ CASES = {
     "repeated_order_ids": (diagnostics.repeated_order_ids, diagnostics.REPEATED_ORDER_IDS_SQL, False),
     "late_records": (diagnostics.late_records, diagnostics.LATE_RECORDS_SQL, False),
     "partition_offset_stats": (diagnostics.partition_offset_stats, diagnostics.PARTITION_OFFSET_STATS_SQL, False),
-    "orders_before_book": (diagnostics.orders_before_book, diagnostics.ORDERS_BEFORE_BOOK_SQL, True),
+    "orders_before_book": (diagnostics.orders_before_book, diagnostics.ORDERS_BEFORE_BOOK_SQL, False),
     "hot_book_keys": (diagnostics.hot_book_keys, diagnostics.HOT_BOOK_KEYS_SQL, False),
     "card_number_check": (diagnostics.card_number_check, diagnostics.CARD_NUMBER_CHECK_SQL, False),
     "rekey_orders": (diagnostics.rekey_orders, diagnostics.REKEY_ORDERS_SQL, True),

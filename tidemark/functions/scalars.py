@@ -105,12 +105,12 @@ def card_valid(card: Column) -> Column:
     """12 to 19 ASCII digits (after removing spaces and hyphens) passing the Luhn check."""
     digits = card_digits(card)
     return (
-        F.coalesce(digits.rlike("^[0-9]{12,19}$"), F.lit(False))
+        F.coalesce(digits.rlike(r"^[0-9]{12,19}\z"), F.lit(False))
         & F.coalesce(F.call_function("luhn_check", digits), F.lit(False))
     )
 
 
-UUID_TEXT = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def is_uuid_text(text: Column) -> Column:

@@ -59,10 +59,10 @@ def checked_field(name: str, what: str) -> Column:
     return F.when(F.col("value").isNull(), F.raise_error(msg)).otherwise(F.col(f"value.{name}"))
 
 
-def order_rows_lenient(order_log: DataFrame) -> DataFrame:
+def order_rows_lenient(order_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Order records with identities once and null values skipped, for reports
     that describe the log rather than compute totals from it."""
-    return order_rows(order_log.where(F.col("value").isNotNull()))
+    return order_rows(order_log.where(F.col("value").isNotNull()), columns)
 
 
 def book_rows(book_log: DataFrame) -> DataFrame:
@@ -78,17 +78,17 @@ def book_rows(book_log: DataFrame) -> DataFrame:
     )
 
 
-# Largest table broadcast by ``broadcast_if_small``.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Parts that the records of one key are dealt into when they meet a per-key table.
+KEY_PARTS = 32
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as is.
+def join_per_key(records: DataFrame, table: DataFrame, keys: list[str], how: str = "inner",
+                 parts: int = KEY_PARTS) -> DataFrame:
+    """Join ``records`` (with an ``offset``) to a ``table`` that has few rows per key.
 
-    For tables whose size is bounded by configuration (consumer positions,
-    catalogues), where an equi-join on a coarse key such as (topic, partition)
-    would otherwise send a whole log partition to one task. The size is
-    checked with a bounded ``limit`` count before the hint is given.
+    The table is repeated once per part and the records of a key are dealt over
+    the parts by offset, so a hot key never gathers in one join task.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    dealt = records.withColumn("_part", F.pmod(F.xxhash64("offset"), F.lit(parts)))
+    repeated = table.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    return dealt.join(repeated, [*keys, "_part"], how).drop("_part")

@@ -32,9 +32,6 @@ BOOK_V1_ID = 1
 ORDER_V1_ID = 2
 COUNT_V1_ID = 3
 
-# The registry is a catalogue; refuse to inline one that is not small.
-MAX_REGISTRY_SCHEMAS = 10_000
-
 CORRUPT_REASONS = ["empty", "short", "magic", "unknown_schema", "mismatch", "body"]
 
 
@@ -65,10 +62,8 @@ def parse_schema(schema_id: int, subject: str, version: int, text: str) -> Write
 
 
 def load_registry(registry: DataFrame) -> dict[int, WriterSchema]:
-    """Read the registry catalogue, after checking that it is small."""
-    rows = registry.select("schema_id", "subject", "version", "schema").limit(MAX_REGISTRY_SCHEMAS + 1).collect()
-    if len(rows) > MAX_REGISTRY_SCHEMAS:
-        raise ValueError(f"registry has more than {MAX_REGISTRY_SCHEMAS} schemas")
+    """Read the registry catalogue, which has one row per published schema version."""
+    rows = registry.select("schema_id", "subject", "version", "schema").collect()
     return {r.schema_id: parse_schema(r.schema_id, r.subject, r.version, r.schema) for r in rows}
 
 

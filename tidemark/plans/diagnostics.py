@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import card_digits, card_valid, is_uuid_text
-from tidemark.operators.records import broadcast_if_small, order_rows, order_rows_lenient
+from tidemark.operators.records import join_per_key, order_rows, order_rows_lenient
 from tidemark.operators.scan import OFFSET_CHUNK, max_offset, running_max_by_offset
 from tidemark.plans.books import _report, duplicate_rows
 from tidemark.sources import logs
@@ -107,27 +107,22 @@ def partition_offset_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_before_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders placed before their book was first published, per book key.
 
-    Orders are first reduced to (book_id, timestamp) counts, which a hot book
-    collapses map-side, before they meet the one-row-per-key publish times.
+    Null order values are skipped. A hot book's orders meet its publish time in
+    many tasks and are counted there before they are added up.
     """
     books = logs.book_log(spark, tables_dir)
     first = books.where(F.col("key").isNotNull() & F.col("value").isNotNull()) \
         .groupBy("key").agg(F.min("timestamp").alias("first_published"))
-    orders = order_rows(logs.order_log(spark, tables_dir), ["book_id", "quantity", "timestamp"])
-    per_time = orders.groupBy("book_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("quantity").cast("long")).alias("q"))
-    # one row per book key: broadcast when its size allows, so the hot book's
-    # orders are never gathered into one join task
-    first = broadcast_if_small(first)
-    joined = per_time.join(first, per_time["book_id"] == first["key"], "inner") \
+    orders = order_rows_lenient(logs.order_log(spark, tables_dir), ["book_id", "quantity", "timestamp"])
+    early = join_per_key(orders.withColumnRenamed("book_id", "key"), first, ["key"]) \
         .where(F.col("timestamp") < F.col("first_published"))
-    return joined.groupBy("key", "first_published").agg(
-        F.sum("n").alias("early_orders"), F.sum("q").alias("early_units"))
+    return early.groupBy("key", "first_published").agg(
+        F.count(F.lit(1)).alias("early_orders"), F.sum(F.col("quantity").cast("long")).alias("early_units"))
 
 
 def order_counts(order_log: DataFrame) -> DataFrame:
     """Per exact book id: record count and units, identities once, null values skipped."""
-    orders = order_rows_lenient(order_log)
+    orders = order_rows_lenient(order_log, ["book_id", "quantity"])
     return orders.groupBy("book_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum(F.col("quantity").cast("long")).alias("units"))
 
@@ -149,7 +144,7 @@ def hot_book_keys(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFr
 
 def approx_distinct_orders_per_book(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct order ids per book id (HyperLogLog++, relative sd ``rsd``)."""
-    orders = order_rows_lenient(logs.order_log(spark, tables_dir))
+    orders = order_rows_lenient(logs.order_log(spark, tables_dir), ["order_id", "book_id"])
     return orders.groupBy("book_id").agg(
         F.approx_count_distinct("order_id", rsd).cast("double").alias("distinct_orders_est"),
         F.count(F.lit(1)).alias("orders"))
@@ -163,7 +158,7 @@ def approx_hot_books(spark: SparkSession, tables_dir: str, min_share: float = 0.
     merged across tasks; its count error is a small fraction of all records,
     so ids well above ``min_share`` are kept and ids under half of it dropped.
     """
-    orders = order_rows_lenient(logs.order_log(spark, tables_dir)).select("book_id")
+    orders = order_rows_lenient(logs.order_log(spark, tables_dir), ["book_id"]).select("book_id")
     k = int(2 / min_share)
     sketch = orders.agg(
         F.call_function("approx_top_k", F.col("book_id"), F.lit(k), F.lit(max_tracked)).alias("top"),
@@ -175,7 +170,7 @@ def approx_hot_books(spark: SparkSession, tables_dir: str, min_share: float = 0.
 
 def card_number_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order's card number: digits after removing spaces and hyphens, and Luhn validity."""
-    orders = order_rows_lenient(logs.order_log(spark, tables_dir))
+    orders = order_rows_lenient(logs.order_log(spark, tables_dir), ["card_number"])
     return orders.select("partition", "offset", "card_number",
                          card_digits(F.col("card_number")).alias("digits"),
                          card_valid(F.col("card_number")).alias("valid"))
@@ -192,12 +187,12 @@ def order_checks(order_log: DataFrame, book_log: DataFrame) -> DataFrame:
     (one row per key) and order ids seen in more than one record.
     """
     rows = order_log.distinct()
-    keys = broadcast_if_small(
-        book_log.where(F.col("key").isNotNull()).select(F.col("key").alias("_known")).distinct())
+    keys = book_log.where(F.col("key").isNotNull()).select(
+        F.col("key").alias("_book"), F.lit(True).alias("_known")).distinct()
     repeated = rows.where(F.col("value").isNotNull()).groupBy(F.col("value.order_id").alias("_rid")) \
         .count().where(F.col("count") >= 2).select("_rid")
-    rows = rows.join(keys, rows["value.book_id"] == keys["_known"], "left") \
-        .join(repeated, rows["value.order_id"] == repeated["_rid"], "left")
+    rows = join_per_key(rows.withColumn("_book", F.col("value.book_id")), keys, ["_book"], "left").drop("_book")
+    rows = rows.join(repeated, rows["value.order_id"] == repeated["_rid"], "left")
     live = F.col("value").isNotNull()
     conds = {
         "null_value": ~live,
@@ -294,7 +289,7 @@ ORDERS_BEFORE_BOOK_SQL = """
 WITH f AS (
   SELECT key, MIN("timestamp") AS first_published FROM book_log
   WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
-), o AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_log)
+), o AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_log WHERE value IS NOT NULL)
 SELECT f.key, f.first_published, COUNT(*) AS early_orders,
        CAST(SUM(CAST(o.value.quantity AS BIGINT)) AS BIGINT) AS early_units
 FROM o JOIN f ON o.value.book_id = f.key

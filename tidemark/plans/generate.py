@@ -3,7 +3,7 @@
 Rows come from ``spark.range``; every random field is a hash of (seed, field,
 row number), so the same parameters give the same rows whatever the number of
 partitions or executors. Titles are drawn from the title pool by joining on a
-drawn pool index; the pool is broadcast only after its size is checked.
+drawn pool index.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ BOOK_PERIOD_MS = 7000
 ORDER_PERIOD_MS = 4000
 FIRST_DELAY_MS = 500
 
-# Largest title pool broadcast to every task; a larger pool is shuffle-joined.
-MAX_BROADCAST_POOL = 1_000_000
-
 DEFAULT_START = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 DEFAULT_SEED = 42
 
@@ -36,7 +33,7 @@ def _indexed_pool(pool: DataFrame) -> tuple[DataFrame, int]:
     # the pool is a small catalogue table; a single ordered window over it is cheap
     indexed = pool.select("title", F.row_number().over(Window.orderBy("title_no")).alias("_i")) \
         .select("title", (F.col("_i") - 1).cast("long").alias("_pool_index"))
-    return (F.broadcast(indexed) if n <= MAX_BROADCAST_POOL else indexed), n
+    return indexed, n
 
 
 def _with_title(rows: DataFrame, pool: DataFrame, seed: int, field: str = "title") -> DataFrame:

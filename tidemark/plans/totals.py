@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import in_int32, wrap_int32
 from tidemark.operators.changelog import key_states, live_books
-from tidemark.operators.records import order_rows
+from tidemark.operators.records import order_rows, order_rows_lenient
 from tidemark.sources import logs
 
 TOTALS_COLUMNS = ["key", "book_id", "book_title", "total"]
@@ -77,8 +77,8 @@ def total_overflow_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hidden_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order book ids without a visible totals row: deleted or never published."""
-    units = units_by_book(spark, tables_dir)
+    """Order book ids without a visible totals row: deleted or never published. Null order values are skipped."""
+    units = units_per_book(order_rows_lenient(logs.order_log(spark, tables_dir), ["book_id", "quantity"]))
     states = key_states(logs.book_log(spark, tables_dir)).select("key", "live")
     joined = units.join(states, units["book_id"] == states["key"], "left")
     return joined.where(~F.coalesce(F.col("live"), F.lit(False))).select(
@@ -137,7 +137,12 @@ FROM u WHERE total < -2147483648 OR total > 2147483647
 """
 
 HIDDEN_TOTALS_SQL = """
-WITH u AS (""" + UNITS_BY_BOOK_SQL + """), b AS (
+WITH o AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") value.book_id AS book_id, value.quantity AS quantity
+  FROM order_log WHERE value IS NOT NULL
+), u AS (
+  SELECT book_id, CAST(SUM(CAST(quantity AS BIGINT)) AS BIGINT) AS total, COUNT(*) AS orders FROM o GROUP BY book_id
+), b AS (
   SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) AS rn
   FROM book_log WHERE key IS NOT NULL
 ), cur AS (SELECT key, value IS NOT NULL AS live FROM b WHERE rn = 1)

@@ -10,7 +10,7 @@ from tidemark.functions.avro import header_schema_id
 from tidemark.functions.scalars import wrap_int32
 from tidemark.operators import wire
 from tidemark.operators.changelog import live_books
-from tidemark.operators.records import broadcast_if_small, distinct_records, require_values
+from tidemark.operators.records import distinct_records, join_per_key, require_values
 from tidemark.plans.totals import BOOK_TOTALS_SQL, book_totals, join_totals, units_per_book
 from tidemark.sources import logs
 
@@ -174,20 +174,30 @@ def latest_committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return committed_positions(logs.consumer_offsets(spark, tables_dir))
 
 
+# Records are counted in blocks of two to this power offsets.
+LAG_BLOCK_BITS = 16
+
+
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each group trails the end of each topic partition it committed on.
 
-    The per-record side is reduced to distinct (topic, partition, offset)
-    first; positions are one row per group and partition, so the range
-    condition is a join on (topic, partition) against a small table.
+    Records are counted per block of offsets. A group's pending records are those
+    of all later blocks and, in the block of its position, those from there on, so
+    that a record meets only the groups that stand in its own block.
     """
     pos = committed_positions(logs.consumer_offsets(spark, tables_dir)).select(
         "group_id", "topic", "partition", "position")
-    recs = logs.topic_records(spark, tables_dir).select(*logs.IDENTITY).distinct()
-    pos_small = broadcast_if_small(pos)
-    ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    pending = recs.join(pos_small, ["topic", "partition"]).where(F.col("offset") >= F.col("position")) \
-        .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending"))
+    recs = logs.topic_records(spark, tables_dir).select(*logs.IDENTITY).distinct() \
+        .withColumn("block", F.shiftright("offset", LAG_BLOCK_BITS))
+    blocks = recs.groupBy("topic", "partition", "block").agg(
+        F.count(F.lit(1)).alias("n"), (F.max("offset") + 1).alias("end_offset"))
+    ends = blocks.groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"))
+    placed = pos.withColumn("block", F.shiftright("position", LAG_BLOCK_BITS))
+    later = placed.withColumnRenamed("block", "own").join(blocks, ["topic", "partition"]) \
+        .where(F.col("block") > F.col("own")).select("group_id", "topic", "partition", "n")
+    same = placed.join(recs, ["topic", "partition", "block"]).where(F.col("offset") >= F.col("position")) \
+        .select("group_id", "topic", "partition", F.lit(1).cast("long").alias("n"))
+    pending = later.unionByName(same).groupBy("group_id", "topic", "partition").agg(F.sum("n").alias("pending"))
     out = pos.join(ends, ["topic", "partition"], "left").join(pending, ["group_id", "topic", "partition"], "left")
     end = F.coalesce(F.col("end_offset"), F.lit(0)).cast("long")
     return out.select("group_id", "topic", "partition", "position", end.alias("end_offset"),
@@ -200,10 +210,15 @@ def records_after_position(envelopes: DataFrame, offsets: DataFrame, group_id: s
 
     Partitions the group never committed on give nothing (a new reader starts
     at the end). A reset (latest commit below earlier ones) re-reads from it.
+    The least position of each topic becomes a filter of the scan, which skips
+    files and row groups that hold only older records.
     """
     pos = committed_positions(offsets.where(F.col("group_id") == group_id)).select(
         "topic", "partition", "position")
-    hits = envelopes.join(broadcast_if_small(pos), ["topic", "partition"]).where(F.col("offset") >= F.col("position"))
+    unread = F.lit(False)
+    for row in pos.groupBy("topic").agg(F.min("position").alias("least")).collect():
+        unread = unread | ((F.col("topic") == row["topic"]) & (F.col("offset") >= row["least"]))
+    hits = join_per_key(envelopes.where(unread), pos, ["topic", "partition"]).where(F.col("offset") >= F.col("position"))
     return distinct_records(hits.select(*envelopes.columns))
 
 
