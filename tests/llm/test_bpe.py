@@ -36,6 +36,7 @@ def test_documents_round_trip(spark, library):
     tokens = bpe.encode_documents(docs, RANKS_FILE)
     found = {r.doc_id: (r.ids, r.text) for r in bpe.decode_documents(tokens, RANKS_FILE).collect()}
     assert found == {i: (library.encode_ordinary(t), t) for i, t in enumerate(TEXTS)} | {90: ([], "")}
+    assert {r.doc_id: (r.ids, r.text) for r in bpe.round_trip(docs, RANKS_FILE).collect()} == found
     assert bpe.encode_documents(docs.limit(0), RANKS_FILE).count() == 0
 
 

@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.shingles import slices
 from tidemark.llm.tokens import WordEncoder
 from tidemark.session import ship_package
 
@@ -188,48 +189,62 @@ class Utf8Stream:
         return held.decode("utf-8", "replace")
 
 
-def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Return doc_id and ids for ``docs`` (doc_id, text); null and empty texts have no ids."""
+def encode_batches(batches: Iterable[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    """doc_id and ids for batches of doc_id and text (binary), a few megabytes of text at once."""
+    encoder = transducer_encoder(ranks_file)
+    for batch in slices(batches):
+        ids = [encoder(text) for text in batch["text"].to_pylist()]
+        ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
+        values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
+
+
+def decode_batches(batches: Iterable[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id and ids with the decoded text."""
+    token_bytes = transducer_encoder(ranks_file).transducer.tokens
+    for batch in batches:
+        ends, ids = batch["ids"].offsets.to_numpy(), batch["ids"].values.to_numpy()
+        texts = []
+        for begin, end in zip(ends[:-1], ends[1:]):
+            stream = Utf8Stream()
+            texts.append("".join(
+                stream.feed(b"".join(map(token_bytes.__getitem__, ids[at:min(at + DECODED_AT_ONCE, end)].tolist())))
+                for at in range(begin, end, DECODED_AT_ONCE)) + stream.close())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
+                                         ["doc_id", "ids", "text"])
+
+
+def text_bytes(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = transducer_encoder(ranks_file)
-        for batch in batches:
-            ids = [encoder(text) for text in batch["text"].to_pylist()]
-            ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
-            values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(ends, values)],
-                                             ["doc_id", "ids"])
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(
-        encode, "doc_id long, ids array<int>")
+def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """Return doc_id and ids for ``docs`` (doc_id, text); null and empty texts have no ids."""
+    return text_bytes(docs).mapInArrow(lambda batches: encode_batches(batches, ranks_file), "doc_id long, ids array<int>")
 
 
 def decode_documents(tokens: DataFrame, ranks_file: str) -> DataFrame:
     """Add the decoded ``text`` to ``tokens`` (doc_id, ids); null ids decode to an empty text."""
     ship_package(tokens.sparkSession)
+    return tokens.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(
+        lambda batches: decode_batches(batches, ranks_file), "doc_id long, ids array<int>, text string")
 
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = transducer_encoder(ranks_file).transducer.tokens
-        for batch in batches:
-            ends, ids = batch["ids"].offsets.to_numpy(), batch["ids"].values.to_numpy()
-            texts = []
-            for begin, end in zip(ends[:-1], ends[1:]):
-                stream = Utf8Stream()
-                texts.append("".join(
-                    stream.feed(b"".join(map(token_bytes.__getitem__, ids[at:min(at + DECODED_AT_ONCE, end)].tolist())))
-                    for at in range(begin, end, DECODED_AT_ONCE)) + stream.close())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
-                                             ["doc_id", "ids", "text"])
 
-    return tokens.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(
-        decode, "doc_id long, ids array<int>, text string")
+def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """doc_id, ids and the text decoded from them, as encoding and then decoding ``docs`` gives.
+
+    Both run in one Python worker, which then holds one set of tables, and ids travel once.
+    """
+    return text_bytes(docs).mapInArrow(
+        lambda batches: decode_batches(encode_batches(batches, ranks_file), ranks_file),
+        "doc_id long, ids array<int>, text string")
 
 
 def document_token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's ids (decimal, joined by a space) and of the text decoded from them."""
     ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return decode_documents(encode_documents(docs, ranks_file), ranks_file).select(
+    return round_trip(docs, ranks_file).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
