@@ -36,6 +36,9 @@ CORE_SCALE = 1.61
 FARTHEST = 30.66
 PAIRS = list(combinations_with_replacement(VECTOR, 2))
 GROUP = ["lang", "source"]
+#: Parts that the documents of a group are dealt into when they meet its estimates, so that a
+#: group with a large share of all documents is not one task.
+PARTS = 32
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -74,6 +77,7 @@ def statistic_vector(stats: DataFrame) -> DataFrame:
         "word_length": (F.col("word_chars") + BORROWED_WORDS * USUAL_WORD_LENGTH) / words,
         "symbol_rate": F.col("n_symbols") / words,
         "repeat_rate": F.col("n_repeat_words") / words,
+        "part": F.pmod(F.xxhash64("doc_id", "word_chars"), F.lit(PARTS)).cast("int"),
         **{name: F.coalesce(name, F.lit("")) for name in GROUP}})
 
 
@@ -93,6 +97,11 @@ def squared_distance() -> Column:
     return reduce(lambda s, t: s + t, (d[x] * d[y] * cofactor(x, y) for x in VECTOR for y in VECTOR)) / determinant
 
 
+def for_every_part(groups: DataFrame) -> DataFrame:
+    """Repeat a table of one row per group for each part of the group."""
+    return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
 def group_estimates(vectors: DataFrame) -> DataFrame:
     """The robust centre and covariance of each language and source: one row per group."""
     quartiles = {x: F.percentile_approx(x, [0.25, 0.5, 0.75], 1000) for x in VECTOR}
@@ -101,9 +110,10 @@ def group_estimates(vectors: DataFrame) -> DataFrame:
         *((F.pow((F.col(f"q_{x}")[2] - F.col(f"q_{x}")[0]) / 1.349, 2) + VECTOR[x] ** 2 if x == y else F.lit(0.0))
           .alias(f"cov_{x}_{y}") for x, y in PAIRS))
     for _ in range(CONCENTRATION_STEPS):
-        apart = vectors.join(estimates, GROUP).select(*GROUP, *VECTOR, squared_distance().alias("d2"))
+        apart = vectors.join(for_every_part(estimates), [*GROUP, "part"]).select(
+            *GROUP, "part", *VECTOR, squared_distance().alias("d2"))
         reach = apart.groupBy(GROUP).agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("reach"))
-        estimates = apart.join(reach, GROUP).where("d2 <= reach").groupBy(GROUP).agg(
+        estimates = apart.join(for_every_part(reach), [*GROUP, "part"]).where("d2 <= reach").groupBy(GROUP).agg(
             *(F.avg(x).alias(f"mean_{x}") for x in VECTOR),
             *((CORE_SCALE * F.covar_pop(x, y) + (VECTOR[x] ** 2 if x == y else 0.0)).alias(f"cov_{x}_{y}")
               for x, y in PAIRS))
@@ -122,9 +132,9 @@ def judge_documents(docs: DataFrame, path: str) -> DataFrame:
     stats = docs.sparkSession.read.parquet(path).withColumn(
         "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
     vectors = statistic_vector(stats)
-    estimates = group_estimates(vectors.where("not base_failed").select(*GROUP, *VECTOR))
+    estimates = group_estimates(vectors.where("not base_failed").select(*GROUP, "part", *VECTOR))
     distance = F.when(~F.col("base_failed"), F.sqrt(squared_distance()))
-    return vectors.join(estimates, GROUP, "left").withColumn("distance", distance).select(
+    return vectors.join(for_every_part(estimates), [*GROUP, "part"], "left").withColumn("distance", distance).select(
         *stats.columns, "distance", F.coalesce(F.col("distance") <= FARTHEST ** 0.5, F.lit(False)).alias("kept"))
 
 
