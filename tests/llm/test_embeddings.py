@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tidemark.llm import embeddings
@@ -51,5 +52,35 @@ def test_links_and_components(spark, monkeypatch, block):
     assert len(found) == len(expected) and {r.vec_id: tuple(r)[1:] for r in found} == expected
 
 
+def test_thousands_of_equal_vectors(spark):
+    rng = np.random.default_rng(6)
+    x = np.concatenate([np.tile(rng.normal(size=8), (1_500, 1)), rng.normal(size=(1, 8)) * rng.uniform(0.1, 9, size=(1_500, 1))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: tuple(r)[1:] for r in embeddings.near_duplicates(table).collect()}
+    assert found == {i: (1_499, i // 1_500 * 1_500, i % 1_500 == 0) for i in range(3_000)}
+
+
+@pytest.mark.parametrize("compared", [1, 50, 3_000])
+def test_nodes_of_any_size(monkeypatch, compared):
+    monkeypatch.setattr(embeddings, "COMPARED", compared)
+    rng = np.random.default_rng(compared)
+    x = rng.normal(size=(300, 5))
+    x[:60], x[60:120] = [1, 0, 0, 0, 0], [0.9, 0.19 ** 0.5, 0, 0, 0]  # at about the threshold's distance
+    x[120:200] = x[0] + rng.normal(size=(80, 5)) * 0.2
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    ids, threshold = rng.permutation(300), 0.9 + 1e-12
+    block = pd.DataFrame({"vec_id": ids, "unit": list(x), "node": embeddings.cover(x, embeddings.TOP_RADIUS)})
+    links = x @ x.T >= threshold
+    np.fill_diagonal(links, False)
+    smallest = plain_components(ids.tolist(), [(int(ids[a]), int(ids[b])) for a, b in zip(*np.nonzero(links))])
+    halves = [block[:150].assign(node=embeddings.cover(x[:150], embeddings.TOP_RADIUS)),
+              block[150:].assign(node=embeddings.cover(x[150:], embeddings.TOP_RADIUS))]
+    for pairs in ([(block, None)], [(halves[0], None), (halves[1], None), tuple(halves)]):
+        found = pd.concat([embeddings.link_blocks(*pair, threshold) for pair in pairs])
+        counts = found.groupby("vec_id")["n_links"].sum()
+        assert [counts.get(i, 0) for i in ids] == links.sum(axis=1).tolist()
+        assert plain_components(ids.tolist(), found[["vec_id", "linked_to"]].values.tolist()) == smallest
+
+
 def test_no_vectors(spark):
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

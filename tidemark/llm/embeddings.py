@@ -3,8 +3,8 @@
 Vectors are dealt into blocks of bounded size. In every block a cover tree groups them: a node's
 centre lies within the node's radius of all its members, and radii halve from level to
 level. Two trees are then descended together. A pair of nodes is dropped when their centres
-are farther apart than both radii and the threshold's distance, so only near nodes are
-opened down to their vectors.
+are farther apart than both radii and the threshold's distance, and linked as a whole when all
+their members must be near, so only nodes at about that distance are opened down to their vectors.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ BLOCK = 8_192
 #: Radius of the first level: about the distance at which vectors link, since wider nodes
 #: would almost all have to be opened. Then the most vector pairs that two nodes compare at once.
 TOP_RADIUS, COMPARED = 0.45, 1 << 20
+#: Members this close to their centre count as equal: rounding hides what could divide them.
+EQUAL = 1e-6
 
 
 def cover(x: np.ndarray, radius: float, chunk: int = 256) -> np.ndarray:
@@ -48,31 +50,40 @@ def cover(x: np.ndarray, radius: float, chunk: int = 256) -> np.ndarray:
 
 
 class Node:
-    """Members (rows of ``x``) within ``reach`` of a centre; opened to nodes of half the radius."""
+    """Members (rows of ``x``) within ``reach`` of a centre; opened to nodes of half the reach."""
 
-    def __init__(self, x: np.ndarray, centre: int, members: np.ndarray, radius: float):
-        self.x, self.centre, self.members, self.radius = x, centre, members, radius
+    def __init__(self, x: np.ndarray, centre: int, members: np.ndarray):
+        self.x, self.centre, self.members = x, centre, members
         self.reach = float(distance(x[members] @ x[centre]).max())
 
     def open(self) -> Iterator[Node]:
-        centres = cover(self.x[self.members], self.radius / 2)
+        centres = cover(self.x[self.members], self.reach / 2)
         for c in np.unique(centres):
-            yield Node(self.x, int(self.members[c]), self.members[centres == c], self.radius / 2)
+            yield Node(self.x, int(self.members[c]), self.members[centres == c])
 
 
 def distance(cosine: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * np.asarray(cosine, float), 0)) + 1e-7
 
 
-def near_members(a: Node, b: Node, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Member lists of two nodes with the matrix of links between them, for all parts that have any."""
-    if distance(a.x[a.centre] @ b.x[b.centre]) > a.reach + b.reach + distance(threshold):
+def near_members(a: Node, b: Node, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+    """Member lists of two nodes with the matrix of links between them, for all parts that have any.
+
+    Instead of a matrix there is None where all members link.
+    """
+    apart, reach = distance(a.x[a.centre] @ b.x[b.centre]), a.reach + b.reach
+    if apart > reach + distance(threshold):
         return
-    if len(a.members) * len(b.members) <= COMPARED:
-        links = a.x[a.members] @ b.x[b.members].T >= threshold
-        if links.any():
-            yield a.members, b.members, links
-    elif len(a.members) >= len(b.members):
+    if apart + reach < distance(threshold) - EQUAL:
+        yield a.members, b.members, None
+    elif len(a.members) * len(b.members) <= COMPARED or max(a.reach, b.reach) < EQUAL:
+        rows = max(COMPARED // len(b.members), 1)
+        for at in range(0, len(a.members), rows):
+            part = a.members[at:at + rows]
+            links = a.x[part] @ b.x[b.members].T >= threshold
+            if links.any():
+                yield part, b.members, links
+    elif a.reach >= b.reach:
         for part in a.open():
             yield from near_members(part, b, threshold)
     else:
@@ -111,18 +122,25 @@ def link_blocks(left: pd.DataFrame, right: pd.DataFrame | None, threshold: float
             i += at
             if right is None and j < i:
                 continue
-            a, b = (Node(v, int(c[k]), m[k], TOP_RADIUS) for v, c, m, k in (
+            a, b = (Node(v, int(c[k]), m[k]) for v, c, m, k in (
                 (x, centres, members, i), (y, other_centres, other_members, j)))
             for rows, columns, links in near_members(a, b, threshold):
-                a_ids, b_ids = ids[rows], other_ids[columns]
-                links &= a_ids[:, None] != b_ids
-                a_roots, b_roots = roots(links, a_ids, b_ids)
-                out.append((a_ids, links.sum(axis=1), a_roots))
-                if right is not None or i != j:
-                    out.append((b_ids, links.sum(axis=0), b_roots))
+                a_ids, b_ids, within = ids[rows], other_ids[columns], right is None and i == j
+                if links is None:
+                    a_roots, b_roots = (np.full(len(k), min(a_ids.min(), b_ids.min())) for k in (a_ids, b_ids))
+                    a_links = len(b_ids) - np.isin(a_ids, b_ids) if within else np.full(len(a_ids), len(b_ids))
+                    b_links = np.full(len(b_ids), len(a_ids))
+                else:
+                    if within:
+                        links &= a_ids[:, None] != b_ids
+                    a_roots, b_roots = roots(links, a_ids, b_ids)
+                    a_links, b_links = links.sum(axis=1), links.sum(axis=0)
+                out.append((a_ids, a_links, a_roots))
+                # within a node every link is met from both of its ends, and counts for the first
+                out.append((b_ids, 0 * b_links if within else b_links, b_roots))
     columns = [np.concatenate(c) for c in zip(*out)] if out else [np.array([], np.int64)] * 3
     found = pd.DataFrame(dict(zip(("vec_id", "n_links", "linked_to"), columns)))
-    return found[found["n_links"] > 0]
+    return found[(found["n_links"] > 0) | (found["linked_to"] != found["vec_id"])]
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
