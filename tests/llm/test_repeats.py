@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
+import pytest
+
 from tidemark.llm import repeats
 from tidemark.llm.repeats import remove_repeats, sort_suffixes, without_repeats
 from pyspark.sql import functions as F
@@ -32,7 +35,9 @@ def plain_removed(texts: dict[int, bytes]) -> dict[int, bytes]:
     return out
 
 
-def test_every_repeat_is_removed(spark, monkeypatch):
+@pytest.mark.parametrize("large", [repeats.LARGE_ANCHOR, 2_000, 0])
+def test_every_repeat_is_removed(spark, monkeypatch, large):
+    monkeypatch.setattr(repeats, "LARGE_ANCHOR", large)
     draw = random.Random(2)
 
     def some(n: int) -> str:
@@ -52,3 +57,22 @@ def test_every_repeat_is_removed(spark, monkeypatch):
     cleaned = remove_repeats(docs.drop("ranges"))
     assert {r.doc_id: r.text for r in cleaned.collect()} == {d: t.decode("utf-8", "ignore") for d, t in expected.items()}
     assert remove_repeats(docs.drop("ranges").limit(0)).count() == 0
+
+
+def test_no_task_sorts_all_surroundings_of_a_common_line(spark, monkeypatch):
+    draw, most = random.Random(4), 20_000
+    monkeypatch.setattr(repeats, "LARGE_ANCHOR", most)
+    monkeypatch.setattr(repeats, "SORTED_AT_ONCE", most)
+
+    def sized(strings: pd.DataFrame) -> pd.DataFrame:
+        assert strings["string"].str.len().sum() < 5 * most
+        return later_windows(strings)
+
+    later_windows = repeats.later_windows
+    monkeypatch.setattr(repeats, "later_windows", sized)
+    line = "".join(draw.choices("abcdefgh", k=90))
+    texts = {i: "".join(draw.choices("abcdefgh", k=60)) + line + "".join(draw.choices("abcdefgh", k=60)) for i in range(2_000)}
+    texts |= {i + 2_000: "new " + texts[i][20:180] for i in range(0, 2_000, 9)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = plain_removed({i: t.encode() for i, t in texts.items()})
+    assert {r.doc_id: r.text.encode() for r in remove_repeats(docs).collect()} == expected

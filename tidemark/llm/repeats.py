@@ -7,7 +7,9 @@ end, neighbours with 100 bytes in common are the repeats.
 
 To spread this over a cluster, texts are cut into strings around anchors. The anchor of a
 100-byte window is the least hashed piece in it, so equal windows have equal anchors, and
-strings with one anchor go to one task. Equal strings enter once.
+strings with one anchor go to one task. Equal strings enter once. Where a common line stands in
+very many surroundings, its anchor has too many strings for a task; these are cut into their single
+windows, whose hashes are compared instead.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,21 +29,28 @@ from tidemark.session import new_run_dir, ship_package
 
 #: Bytes of a window, and of the pieces that anchors are chosen from.
 WINDOW, PIECE = 100, 48
-#: Bytes of strings sorted together, so few that the work stays in a processor's cache; an
-#: anchor's strings are never divided.
-SORTED_AT_ONCE = 48 << 10
+#: Bytes of strings sorted together, so few that the work stays in a processor's cache, and the most
+#: that one anchor may add to them.
+SORTED_AT_ONCE, LARGE_ANCHOR = 48 << 10, 1 << 20
+#: Strings cut into single windows together; bounds the memory of their hashes.
+STRINGS_AT_ONCE = 10_000
 BYTE_VALUES = np.random.default_rng(21).integers(1, 1 << 63, 256, np.uint64)
 
 
+def running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors: ``(sums[b] - sums[a]) * factors[a]`` depends only on the bytes from a to b."""
+    room = 1 << int(len(data)).bit_length()
+    sums = np.cumsum(BYTE_VALUES[data] * powers(FACTOR, room)[:len(data)], dtype=np.uint64)
+    return np.concatenate([[np.uint64(0)], sums]), powers(INVERSE, room)
+
+
 def anchored_strings(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Cut texts so that each 100-byte window lies in one string: text number, start, length, anchor, content hash."""
     lengths = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < WINDOW:
         return tuple(np.array([], np.int64) for _ in range(5))
-    room = 1 << int(len(data)).bit_length()
-    back = powers(INVERSE, room)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[data] * powers(FACTOR, room)[:len(data)], dtype=np.uint64)])
+    sums, back = running_sums(data)
     pieces = mix((sums[PIECE:] - sums[:-PIECE]) * back[:len(data) - PIECE + 1])
     bits = np.uint64(int(len(data)).bit_length())
     least = (pieces >> bits << bits) | np.arange(len(pieces), dtype=np.uint64)  # the leftmost of equal pieces
@@ -60,6 +70,17 @@ def anchored_strings(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text[first], a - begins[text[first]], size, pieces[anchor[a]].view(np.int64), content.view(np.int64)
 
 
+def single_windows(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """String number, offset and content hash of every 100-byte window in strings of that length or more."""
+    lengths = np.array([len(s) for s in strings], np.int64)
+    counts, begins = lengths - WINDOW + 1, np.cumsum(lengths) - lengths
+    sums, back = running_sums(np.frombuffer(b"".join(strings), np.uint8))
+    string = np.repeat(np.arange(len(strings)), counts)
+    offset = np.arange(len(string)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = begins[string] + offset
+    return string, offset, mix((sums[at + WINDOW] - sums[at]) * back[at]).view(np.int64)
+
+
 def sort_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All suffixes of a collection in order: their string, their length, and the bytes (100 at most)
     that each has in common with the one before."""
@@ -136,8 +157,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     anchor = Window.partitionBy("anchor")
     (docs.mapInArrow(cut, "doc_id long, place long, anchor long, content long")
      .withColumn("copy", F.rank().over(Window.partitionBy("anchor", "content").orderBy("doc_id", "place")))
-     .withColumns({"strings": F.count("*").over(anchor), "mixed": F.min("content").over(anchor) < F.max("content").over(anchor)})
-     .where("strings > 1").selectExpr("doc_id", "place >> 8 AS start", "place & 255 AS size", "anchor", "mixed", "copy > 1 AS copied")
+     .withColumns({"strings": F.count("*").over(anchor), "mixed": F.min("content").over(anchor) < F.max("content").over(anchor),
+                   "large": F.sum(F.expr("if(copy = 1, place & 255, 0)")).over(anchor) > LARGE_ANCHOR})
+     .where("strings > 1").selectExpr("doc_id", "place >> 8 AS start", "place & 255 AS size", "anchor", "mixed", "large",
+                                      "copy > 1 AS copied")
      .write.parquet(path))
     strings = spark.read.parquet(path)
     copies = strings.where("copied").selectExpr("doc_id", "start", "start + size AS end")
@@ -150,14 +173,34 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                 ["doc_id", "start", "anchor", "string"])
 
+    def cut_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in read(batches):
+            for at in range(0, whole.num_rows, STRINGS_AT_ONCE):
+                batch = whole.slice(at, STRINGS_AT_ONCE)
+                string, offset, content = single_windows(batch["string"].to_pylist())
+                doc, start, anchor = (batch[c].take(pa.array(string)) for c in ("doc_id", "start", "anchor"))
+                yield pa.RecordBatch.from_arrays([doc, pc.add(start, pa.array(offset)), anchor, pa.array(content)],
+                                                 ["doc_id", "start", "anchor", "content"])
+
+    def texts_of(chosen: DataFrame) -> DataFrame:
+        places = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("places"))
+        return docs.join(places, "doc_id").select("doc_id", "text", "places")
+
     mixed = strings.where("mixed and not copied")
-    groups = 1 + (mixed.agg(F.sum("size")).first()[0] or 0) // SORTED_AT_ONCE
-    places = mixed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("places"))
-    compared = (docs.join(places, "doc_id").select("doc_id", "text", "places")
-                .mapInArrow(read, "doc_id long, start long, anchor long, string binary")
+    sizes = {r.large: r.size for r in mixed.groupBy("large").agg(F.sum("size").alias("size")).collect()}
+    groups = 1 + sizes.get(False, 0) // SORTED_AT_ONCE
+    compared = (texts_of(mixed.where("not large")).mapInArrow(read, "doc_id long, start long, anchor long, string binary")
                 .groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInPandas(
                     later_windows, "doc_id long, start long, end long"))
-    return copies.unionByName(compared)
+    found = copies.unionByName(compared)
+    if True in sizes:
+        windows = texts_of(mixed.where("large")).mapInArrow(cut_windows, "doc_id long, start long, anchor long, content long")
+        place = F.struct("doc_id", "start")
+        # the least place is found before the shuffle, and a join can divide a hot window where a ranking cannot
+        first = windows.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+        found = found.unionByName(windows.join(first.drop("last"), ["anchor", "content"]).where(place > F.col("first"))
+                                  .selectExpr("doc_id", "start", f"start + {WINDOW} AS end"))
+    return found
 
 
 def without_repeats(docs: DataFrame, result: Callable[[bytes, list[tuple[int, int]]], tuple], schema: str) -> DataFrame:
