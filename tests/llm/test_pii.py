@@ -58,6 +58,13 @@ def test_field_carries_labels_to_similar_words(spark):
     assert all(len(found[i]) == 2 for i in range(300))
 
 
+def test_every_mention_in_a_long_text_is_found(spark):
+    text = "Ring 49301234567 or so. " * 40 + "That is +49301234567 today. " + "Ring 49301234567 or so. " * 40
+    docs = people(spark).union(spark.createDataFrame([(960, text, "c")], "doc_id long, text string, spans string"))
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(docs).collect()}
+    assert [s.by_pattern for s in found[960]] == [False] * 40 + [True] + [False] * 40
+
+
 def test_masking_keeps_columns(spark):
     docs = people(spark)
     masked = {r.doc_id: r for r in pii.mask_personal_data(docs).collect()}

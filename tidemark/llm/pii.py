@@ -88,7 +88,7 @@ class Words:
 
     def add(self, document: int, text: str, found: list[Span]) -> None:
         covered = sorted((start, end, kind) for kind, start, end in found)
-        similar: dict[str, int] = {}
+        similar: dict[str, list[int]] = {}
         at, last_end = 0, -9
         for match in MARKED_WORD(text):
             word = match[0].strip(AROUND)
@@ -107,9 +107,13 @@ class Words:
                 self.edges[0].append((node - 1, node))
             last_end = match.end()
             key = digits if len(digits) >= 7 else word.lower()
-            if key in similar:
-                self.edges[1].append((similar[key], node))
-            similar[key] = node
+            similar.setdefault(key, []).append(node)
+        for mentions in similar.values():
+            self.edges[1].extend(zip(mentions, mentions[1:]))
+            # what a pattern found is linked to all mentions, so that distance does not weaken its evidence
+            shared = next((n for n, node in enumerate(mentions) if self.labels[node]), None)
+            if shared is not None:
+                self.edges[1].extend((mentions[shared], node) for n, node in enumerate(mentions) if abs(n - shared) > 1)
 
 
 def word_features(word: str, digits: int) -> list[float]:
@@ -145,7 +149,7 @@ class SkipChainField:
         """The probability of every label for each word; words under a pattern keep its label."""
         labels = np.array(words.labels, int)
         own = np.array(words.features, float) @ self.weights
-        own[labels > 0] = -50.0
+        own[labels > 0] = -1e9  # more than any number of mentions can outweigh
         own[labels > 0, labels[labels > 0]] = 0.0
         kinds = np.repeat([0, 1], [len(e) for e in words.edges])
         if not len(kinds):
@@ -155,14 +159,16 @@ class SkipChainField:
         potential = np.array(self.pairs)[np.concatenate([kinds, kinds])]
         back = np.roll(np.arange(len(source)), len(ends))  # the message that goes the other way
         messages = np.zeros((len(source), own.shape[1]))
-        for _ in range(ROUNDS):
+        for step in range(ROUNDS):
             belief = own.copy()
             np.add.at(belief, target, messages)
             sent = (belief[source] - messages[back])[:, :, None] + potential
             top = sent.max(axis=1, keepdims=True)
             new = np.log(np.exp(sent - top).sum(axis=1)) + top[:, 0]
             new -= new.max(axis=1, keepdims=True)
-            settled = np.abs(new - messages).max() < 1e-3
+            if step == 0:  # what patterns found speaks first, or many doubtful mentions would outvote it
+                new[labels[source] == 0] = 0.0
+            settled = step > 0 and np.abs(new - messages).max() < 1e-3
             messages = new
             if settled:
                 break
