@@ -58,6 +58,16 @@ def test_field_carries_labels_to_similar_words(spark):
     assert all(len(found[i]) == 2 for i in range(300))
 
 
+def test_numbers_written_with_spaces_are_found_again(spark):
+    text = ("Ring +1 (017) 555-7713 today. Later 017-555-7713, 10175557713, (017) 555 7713 or 001 017 555 77 13. "
+            "Room 12 017 555 7713 in 1999, not 017 555 7714.")
+    docs = people(spark).union(spark.createDataFrame([(950, text, "c")], "doc_id long, text string, spans string"))
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(docs).collect()}
+    assert [(s.kind, text[s.start:s.end], s.by_pattern) for s in found[950]] == [
+        ("phone", "+1 (017) 555-7713", True), *(("phone", again, False) for again in (
+            "017-555-7713", "10175557713", "(017) 555 7713", "001 017 555 77 13", "017 555 7713"))]
+
+
 def test_every_mention_in_a_long_text_is_found(spark):
     text = "Ring 49301234567 or so. " * 40 + "That is +49301234567 today. " + "Ring 49301234567 or so. " * 40
     docs = people(spark).union(spark.createDataFrame([(960, text, "c")], "doc_id long, text string, spans string"))

@@ -1,6 +1,7 @@
 """Personal data in texts: fixed patterns, and a conditional random field that carries them on.
 
-The field labels the words that hold a digit or an at sign. Neighbouring words share a
+The field labels the words that hold a digit or an at sign. What a pattern found counts as one
+word, and so do groups of digits that together repeat a number it found. Neighbouring words share a
 potential, and so do distant words of one document that are equal or have the same digits
 (skip edges). Loopy message passing spreads labels along both, so that a number found once
 by its pattern is also found where it is written in another way.
@@ -37,6 +38,11 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+").finditer
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]").finditer
 MARKED_WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*").finditer
 NO_DIGIT = re.compile(r"[^0-9]+")
+DIGITS = re.compile(r"[0-9]+").finditer
+#: What may stand between the groups of a number.
+BETWEEN = re.compile(r"[\s().,/-]{1,4}").fullmatch
+#: Digits that tell a number from others, and the most that a country code has.
+TELLING, COUNTRY_CODE = 7, 3
 AROUND = ".,;:!?()[]<>{}\"'"
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -77,6 +83,37 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def restated_numbers(text: str, found: list[Span], taken: bytearray) -> Iterator[tuple[int, int, str]]:
+    """Start, end and key of digit groups that make up a found number, maybe without its country code.
+
+    Zeros in front do not count, as they may be dialled before either form. Characters marked in
+    ``taken`` are left out. The key is the digits of the found number.
+    """
+    known: dict[str, str] = {}
+    for kind, start, end in found:
+        digits = NO_DIGIT.sub("", text[start:end])
+        for cut in range(0 if kind == 0 else 1 + COUNTRY_CODE if kind == 3 else 1):
+            if len(short := digits[cut:].lstrip("0")) >= TELLING:
+                known.setdefault(short, digits)
+    groups = [m.span() for m in DIGITS(text) if 1 not in taken[m.start():m.end()]] if known else []
+    most, at = max(map(len, known), default=0) + 2, 0
+    while at < len(groups):
+        digits, match = "", None
+        for n in range(at, len(groups)):
+            start, end = groups[n]
+            if len(digits) + end - start > most or n > at and not BETWEEN(text, groups[n - 1][1], start):
+                break
+            digits += text[start:end]
+            if key := known.get(digits.lstrip("0")):
+                match = n, key
+        if match:
+            start, end = groups[at][0], groups[match[0]][1]
+            opened = text[start - 1:start] == "(" and ")" in text[start:end]
+            yield start - opened, end, match[1]
+            at = match[0]
+        at += 1
+
+
 class Words:
     """The marked words of several documents, with their features, known labels and edges."""
 
@@ -87,26 +124,31 @@ class Words:
         self.edges: tuple[list, list] = [], []  # of neighbours, and of similar words
 
     def add(self, document: int, text: str, found: list[Span]) -> None:
-        covered = sorted((start, end, kind) for kind, start, end in found)
-        similar: dict[str, list[int]] = {}
-        at, last_end = 0, -9
+        taken = bytearray(len(text))
+        nodes = []  # start, end, label and key
+        for kind, start, end in found:
+            taken[start:end] = b"\1" * (end - start)
+            nodes.append((start, end, kind + 1, ""))
+        for start, end, key in list(restated_numbers(text, found, taken)):
+            taken[start:end] = b"\1" * (end - start)
+            nodes.append((start, end, 0, key))
         for match in MARKED_WORD(text):
             word = match[0].strip(AROUND)
-            if not word:
-                continue
             start = match.start() + match[0].index(word)
-            end, node = start + len(word), len(self.spans)
-            while at < len(covered) and covered[at][1] <= start:
-                at += 1
-            label = covered[at][2] + 1 if at < len(covered) and covered[at][0] < end else 0
+            if word and 1 not in taken[start:start + len(word)]:
+                nodes.append((start, start + len(word), 0, ""))
+        similar: dict[str, list[int]] = {}
+        last_end = None
+        for start, end, label, key in sorted(nodes):
+            word, node = text[start:end], len(self.spans)
             digits = NO_DIGIT.sub("", word)
             self.spans.append((document, start, end))
             self.labels.append(label)
             self.features.append(word_features(word, len(digits)))
-            if match.start() - last_end <= 1:
+            if last_end is not None and len(text[last_end:start].strip(AROUND)) <= 1:
                 self.edges[0].append((node - 1, node))
-            last_end = match.end()
-            key = digits if len(digits) >= 7 else word.lower()
+            last_end = end
+            key = key or (digits if len(digits) >= TELLING and label != 1 else word.lower())
             similar.setdefault(key, []).append(node)
         for mentions in similar.values():
             self.edges[1].extend(zip(mentions, mentions[1:]))
