@@ -32,6 +32,16 @@ def test_fingerprints_select_layouts(spark):
     assert format_turns(turns).count() == 10
 
 
+def test_fields_of_other_layouts_do_not_hide_a_conversation(spark):
+    records = [{"id": 1, "instruction": "i", "input": "n", "output": "o", "text": "i n o"},
+               {"id": 2, "messages": [{"role": "user", "content": "hi"}], "prompt": "hi"},
+               {"id": 3, "instruction": "i", "output": "o"}]
+    turns = canonical_turns(spark.createDataFrame([(json.dumps(r),) for r in records], "record string"))
+    assert sorted(tuple(r) for r in turns.collect()) == [
+        ("instruction", "1", 0, "system", "i"), ("instruction", "1", 1, "user", "n"), ("instruction", "1", 2, "assistant", "o"),
+        ("instruction", "3", 0, "system", "i"), ("instruction", "3", 1, "assistant", "o"), ("messages", "2", 0, "user", "hi")]
+
+
 def test_template_is_reversible():
     draw, template = random.Random(1), Template()
     parts = ["<s>", "</s>", "[INST]", "[/INST]", " [/INST]", "<", "\\", "[", "s>", "a", "\n", "<\\s>", "[\\\\INST]"]

@@ -2,7 +2,7 @@
 
 A record's layout is recognised by its fingerprint: a hash over the nested paths of the
 fields that any known layout uses. It selects a declarative mapping to canonical
-turns. Formatting marks every turn; control strings inside texts are escaped, so the
+turns: of the layouts whose fields are all there, the one that uses most of them. Formatting marks every turn; control strings inside texts are escaped, so the
 turns can be read back exactly.
 """
 
@@ -27,7 +27,8 @@ class Layout:
 
     ``turns`` pairs roles with text fields; a role is a field, or a fixed value after ``=``.
     ``each`` names a list with one object per turn, ``order`` the turn's number where a
-    record is a single turn. ``roles`` renames role values.
+    record is a single turn. ``roles`` renames role values. Text fields in ``optional`` may be
+    missing, and then have no turn.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Layout:
     each: str = ""
     order: str = ""
     roles: dict[str, str] = field(default_factory=dict)
+    optional: frozenset[str] = frozenset()
 
     def paths(self) -> set[str]:
         inner = f"{self.each}[]." if self.each else ""
@@ -46,6 +48,8 @@ class Layout:
         conversation, number = record[self.conversation], record.get(self.order) or 0
         for item in record[self.each] or [] if self.each else [record]:
             for role, text in self.turns:
+                if text in self.optional and text not in item:
+                    continue
                 role = role[1:] if role[0] == "=" else item.get(role)
                 yield conversation, number, self.roles.get(role, role), item.get(text)
                 number += 1
@@ -57,7 +61,8 @@ LAYOUTS = (
     Layout("from and value", "id", (("from", "value"),), each="conversations",
            roles={"human": "user", "gpt": "assistant"}),
     Layout("prompt", "id", (("=user", "prompt"), ("=assistant", "completion"))),
-    Layout("instruction", "id", (("=system", "instruction"), ("=user", "input"), ("=assistant", "output"))),
+    Layout("instruction", "id", (("=system", "instruction"), ("=user", "input"), ("=assistant", "output")),
+           optional=frozenset({"input"})),
 )
 
 
@@ -80,20 +85,27 @@ def fingerprint(paths: Iterable[str]) -> str:
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Return layout, conversation, turn, role and text for ``records`` (record: a JSON object).
 
-    Fields that no layout uses are ignored. A record of unknown layout, or that is not a
+    Fields that the record's layout does not use are ignored. A record of unknown layout, or that is not a
     JSON object, gives one row with a null layout and the record as text. Null roles
     and texts become empty; a null list has no turns.
     """
     ship_package(records.sparkSession)
     known = set().union(*(layout.paths() for layout in layouts))
-    by_print = {fingerprint(layout.paths()): layout for layout in layouts}
+    by_print: dict[str, Layout | None] = {}
+
+    def layout_of(paths: set[str]) -> Layout | None:
+        key = fingerprint(paths)
+        if key not in by_print:
+            fitting = [layout for layout in layouts if layout.paths() - layout.optional <= paths]
+            by_print[key] = max(fitting, key=lambda layout: len(layout.paths() & paths), default=None)
+        return by_print[key]
 
     def read(record: str | None) -> Iterator[tuple]:
         try:
             parsed = json.loads(record or "null")
         except ValueError:
             parsed = None
-        layout = by_print.get(fingerprint(known.intersection(field_paths(parsed))))
+        layout = layout_of(known.intersection(field_paths(parsed)))
         if layout is None:
             yield None, None, None, "", record or ""
             return
