@@ -13,7 +13,8 @@ def join_distinct(rows: DataFrame, distinct: DataFrame, key: str) -> DataFrame:
     """Inner join of ``rows`` to ``distinct``, which has one row per ``key`` and its number of ``copies`` in ``rows``.
 
     A value that very many rows have would gather them in one task. Such values are at most
-    ``SHARE``, so theirs is a broadcast join that leaves the rows where they are.
+    ``SHARE``, so theirs is a broadcast join that leaves the rows where they are. ``distinct`` is read
+    several times and should be a stored table.
     """
     total = distinct.agg(F.sum("copies")).first()[0] or 0
     often = F.col("copies") * SHARE > total

@@ -28,6 +28,8 @@ from tidemark.session import ship_package
 #: How a byte-level pre-tokenizer splits texts before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = 1 << 60
+#: Pairs of tokens whose compatibility is remembered, at about 170 bytes each.
+KEPT_PAIRS = 600_000
 
 
 class SuffixAutomaton:
@@ -161,6 +163,8 @@ class PrefixEncoder(WordEncoder):
     def adjoin(self, left: int, right: int) -> bool:
         pair = left, right
         if pair not in self.neighbours:
+            if len(self.neighbours) >= KEPT_PAIRS:
+                self.neighbours.clear()
             self.neighbours[pair] = self.is_sound(right) and self.apart(left, right)
         return self.neighbours[pair]
 
