@@ -16,3 +16,15 @@ def test_stages_keep_their_promises(spark, small):
     assert counts[0] > counts[1] > counts[2] == counts[3] == counts[4] > 0
     assert docs.select("doc_id").distinct().count() == counts[4]
     assert docs.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
+
+
+def test_rows_without_or_with_equal_ids(spark, small):
+    """Made-up ids on real texts: each row is judged by its own text."""
+    docs = spark.read.parquet(f"{small}/documents.parquet").selectExpr(
+        "if(doc_id % 2 = 0, null, 7L) AS doc_id", "text", "lang", "source", "n_chars", "doc_id AS given_id").cache()
+    kept, expected = docs, spark.read.parquet(f"{small}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        kept, expected = stage(spark, kept, small), stage(spark, expected, small)
+    assert kept.columns == docs.columns
+    assert {r.given_id for r in kept.collect()} == {r.doc_id for r in expected.collect()}
+    assert kept.where("doc_id is null").count() > 0

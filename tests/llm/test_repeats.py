@@ -54,9 +54,9 @@ def test_every_repeat_is_removed(spark, monkeypatch, large):
     found = without_repeats(binary, lambda text, runs: (repeats.remaining(text, runs),), "rest binary").collect()
     expected = plain_removed({3 * i: (t or "").encode() for i, t in enumerate(texts)})
     assert {r.doc_id: bytes(r.rest) for r in found} == expected
-    cleaned = remove_repeats(docs.drop("ranges"))
+    cleaned = remove_repeats(docs)
     assert {r.doc_id: r.text for r in cleaned.collect()} == {d: t.decode("utf-8", "ignore") for d, t in expected.items()}
-    assert remove_repeats(docs.drop("ranges").limit(0)).count() == 0
+    assert remove_repeats(docs.limit(0)).count() == 0
 
 
 def test_no_task_sorts_all_surroundings_of_a_common_line(spark, monkeypatch):

@@ -21,3 +21,10 @@ def join_distinct(rows: DataFrame, distinct: DataFrame, key: str) -> DataFrame:
     frequent = F.broadcast(distinct.where(often))
     rest = rows.join(frequent.select(key), key, "left_anti").join(distinct.where(~often), key)
     return rows.join(frequent, key).unionByName(rest)
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``table`` has no such column."""
+    while name.lower() in map(str.lower, table.columns):
+        name += "_"
+    return name

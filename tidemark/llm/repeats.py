@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import free_name
 from tidemark.llm.shingles import FACTOR, INVERSE, mix, powers, slices
 from tidemark.session import new_run_dir, ship_package
 
@@ -210,15 +211,16 @@ def without_repeats(docs: DataFrame, result: Callable[[bytes, list[tuple[int, in
     means a smaller doc_id, or an earlier start in the same document. Rows that share a doc_id count
     as the same document: what repeats in one of them is cut at the same place in all.
     """
+    column = free_name(docs, "ranges")
     ranges = repeated_ranges(docs.select("doc_id", "text")).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias(column))
     names = [f.split()[0] for f in schema.split(", ")]
     kept = [f for f in docs.schema if f.name != "text"]
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, ranges in zip(batch["text"].to_pylist(), batch["ranges"].to_pylist()):
+            for text, ranges in zip(batch["text"].to_pylist(), batch[column].to_pylist()):
                 runs: list[list[int]] = []
                 for r in ranges or []:
                     start, end = min(r["start"], len(text)), min(r["end"], len(text))
@@ -232,7 +234,7 @@ def without_repeats(docs: DataFrame, result: Callable[[bytes, list[tuple[int, in
                 [f.name for f in kept] + names)
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return docs.join(ranges, "doc_id", "left").select(*docs.columns, "ranges").mapInArrow(finish, f"{types}, {schema}")
+    return docs.join(ranges, "doc_id", "left").select(*docs.columns, column).mapInArrow(finish, f"{types}, {schema}")
 
 
 def remaining(text: bytes, runs: list) -> bytes:
