@@ -2,7 +2,8 @@
 
 A stage takes (spark, docs, tables_dir) and returns the documents it keeps, with the columns
 of ``docs``; the last returns the packed pieces. Every result is written as Parquet and
-read again, so that a stage never repeats the work of those before it.
+read again, so that a stage never repeats the work of those before it. Documents without a doc_id
+pass the stages like any other, and so do several that share one.
 """
 
 from __future__ import annotations
@@ -13,19 +14,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import jaccard, packing, pii, quality, repeats
+from tidemark.llm.joins import free_name
 from tidemark.session import new_run_dir
 
 
+def with_row_numbers(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number per row as doc_id, and the name of the column with the given doc_id.
+
+    Rows without a doc_id, or with the same one, are then judged each on its own. The numbers are stored,
+    so they stay the same however often the rows are read.
+    """
+    given, path = free_name(docs, "given_id"), new_run_dir(spark, "numbered")
+    docs.withColumn(given, F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), given
+
+
+def without(spark: SparkSession, docs: DataFrame, given: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` less the row numbers in ``dropped``, with the given doc_id back in place.
+
+    The numbers are stored first: Spark then knows their size, and moves them instead of the texts while they are few.
+    """
+    path = new_run_dir(spark, "dropped")
+    dropped.select("doc_id").write.parquet(path)
+    left = docs.join(spark.read.schema("doc_id long").parquet(path), "doc_id", "left_anti").select(docs.columns)
+    return left.withColumn("doc_id", F.col(given)).drop(given)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    verdicts = quality.judge_documents(docs, new_run_dir(spark, "text-statistics"))
-    return docs.join(verdicts.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    rows, given = with_row_numbers(spark, docs)
+    return without(spark, rows, given, quality.judge_documents(rows, new_run_dir(spark, "text-statistics")).where("not kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    first = jaccard.similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document, the first in the table, of each group of near duplicates.
+
+    Empty texts are alike to nothing and stay.
+    """
+    rows, given = with_row_numbers(spark, docs)
+    return without(spark, rows, given, jaccard.similar_documents(rows).where("doc_id <> component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
