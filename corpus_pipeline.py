@@ -18,21 +18,27 @@ from tidemark.llm.joins import free_name
 from tidemark.session import new_run_dir
 
 
-def with_row_numbers(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a number per row as doc_id, and the name of the column with the given doc_id.
+def with_own_ids(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a doc_id of its own for every row, and the name of the column with the given one.
 
-    Rows without a doc_id, or with the same one, are then judged each on its own. The numbers are stored,
-    so they stay the same however often the rows are read.
+    Rows without a doc_id, or with the same one, get numbers above all others, so that each is judged by
+    itself. They are stored, so the numbers stay the same however often the rows are read.
     """
-    given, path = free_name(docs, "given_id"), new_run_dir(spark, "numbered")
-    docs.withColumn(given, F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path), given
+    given, path = free_name(docs, "given_id"), new_run_dir(spark, "own-ids")
+    docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id").write.parquet(f"{path}/shared")
+    shared = spark.read.schema("doc_id long").parquet(f"{path}/shared")
+    docs = docs.withColumn(given, F.col("doc_id"))
+    same = docs["doc_id"].eqNullSafe(shared["doc_id"])
+    most = docs.agg(F.greatest(F.max("doc_id"), F.lit(0))).first()[0]
+    (docs.join(shared, same, "left_semi").withColumn("doc_id", F.lit(most + 1) + F.monotonically_increasing_id())
+     .write.parquet(f"{path}/numbered"))
+    return docs.join(shared, same, "left_anti").unionByName(spark.read.schema(docs.schema).parquet(f"{path}/numbered")), given
 
 
 def without(spark: SparkSession, docs: DataFrame, given: str, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the row numbers in ``dropped``, with the given doc_id back in place.
+    """``docs`` less the ids in ``dropped``, with the given doc_id back in place.
 
-    The numbers are stored first: Spark then knows their size, and moves them instead of the texts while they are few.
+    The ids are stored first: Spark then knows their size, and moves them instead of the texts while they are few.
     """
     path = new_run_dir(spark, "dropped")
     dropped.select("doc_id").write.parquet(path)
@@ -42,16 +48,16 @@ def without(spark: SparkSession, docs: DataFrame, given: str, dropped: DataFrame
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    rows, given = with_row_numbers(spark, docs)
+    rows, given = with_own_ids(spark, docs)
     return without(spark, rows, given, quality.judge_documents(rows, new_run_dir(spark, "text-statistics")).where("not kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, the first in the table, of each group of near duplicates.
+    """Keep one document, that with the smallest doc_id, of each group of near duplicates.
 
     Empty texts are alike to nothing and stay.
     """
-    rows, given = with_row_numbers(spark, docs)
+    rows, given = with_own_ids(spark, docs)
     return without(spark, rows, given, jaccard.similar_documents(rows).where("doc_id <> component_id"))
 
 
