@@ -5,15 +5,25 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from trace import CHANGES, FINAL, logs_upto
 
-from tidemark.operators.scan import Running, offset_chunk, segmented_scan
+from tidemark.operators.scan import Running, running_aggregates
 from tidemark.plans.history import book_count_changes_frame
 from tidemark.plans.totals import book_totals_frame
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Small tables are spread over several tasks too, so that groups cross their borders."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, "true")
+
+
 def test_trace_changes(spark):
     books, orders, where = logs_upto(spark)
     got = {(r.topic, r.offset): (r.op, r.book_id, r.book_title, r.total)
@@ -22,12 +32,8 @@ def test_trace_changes(spark):
     assert got == expected
 
 
-def test_trace_changes_with_tiny_chunks(spark):
-    """One-second chunks put every record of the trace in its own chunk."""
-    books, orders, where = logs_upto(spark)
-    got = {(r.topic, r.offset): (r.op, r.book_id, r.book_title, r.total)
-           for r in book_count_changes_frame(books, orders, offset_width=1, chunk_seconds=1, adaptive=False).collect()}
-    assert got == {where[seq]: change for seq, change in CHANGES.items()}
+def test_trace_changes_over_many_tasks(spark, many_tasks):
+    test_trace_changes(spark)
 
 
 def test_trace_snapshot(spark):
@@ -35,23 +41,47 @@ def test_trace_snapshot(spark):
     assert {tuple(r) for r in book_totals_frame(books, orders).collect()} == FINAL
 
 
-def test_segmented_scan_equals_plain_window(spark):
+@pytest.mark.parametrize("batch", [10_000, 7])
+def test_running_aggregates_equal_plain_windows(spark, many_tasks, batch):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
     rnd = random.Random(7)
     # made-up keyed values: one hot key holding a third of the rows
-    rows = [("hot" if rnd.random() < 0.33 else f"k{rnd.randrange(20)}", i, rnd.randrange(-5, 10)
+    rows = [(None if i % 50 == 0 else "hot" if rnd.random() < 0.33 else f"k{rnd.randrange(20)}", i, rnd.randrange(-5, 10)
              if rnd.random() > 0.1 else None) for i in range(600)]
     df = spark.createDataFrame(rows, "k STRING, o BIGINT, v INT")
-    got = segmented_scan(df, ["k"], ["o"], offset_chunk(F.col("o"), 16), [
+    got = running_aggregates(df, ["k"], ["o"], [
         Running("s", "sum", F.col("v")), Running("c", "count", F.col("v")), Running("m", "max", F.col("v")),
         Running("l", "last", F.col("v")), Running("pl", "last", F.col("v"), inclusive=False),
-        Running("pm", "max", F.col("v"), inclusive=False)])
+        Running("pm", "max", F.col("v"), inclusive=False), Running("ps", "sum", F.col("v"), inclusive=False),
+        Running("pc", "count", F.col("v"), inclusive=False),
+        Running("st", "last", F.when(F.col("v") > 5, F.struct(F.col("v"), F.col("k").alias("of"))))])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
     wb = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     exp = df.select("k", "o", "v", F.sum("v").over(w).alias("s"), F.count("v").over(w).alias("c"),
                     F.max("v").over(w).alias("m"), F.last("v", True).over(w).alias("l"),
-                    F.last("v", True).over(wb).alias("pl"), F.max("v").over(wb).alias("pm"))
-    cols = ["k", "o", "v", "s", "c", "m", "l", "pl", "pm"]
-    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in exp.collect())
+                    F.last("v", True).over(wb).alias("pl"), F.max("v").over(wb).alias("pm"), F.sum("v").over(wb).alias("ps"),
+                    F.count("v").over(wb).alias("pc"),
+                    F.last(F.when(F.col("v") > 5, F.struct(F.col("v"), F.col("k").alias("of"))), True).over(w).alias("st"))
+    assert got.columns == exp.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
+    assert running_aggregates(df.limit(0), ["k"], ["o"], [Running("s", "sum", F.col("v"))]).count() == 0
+
+
+def test_each_log_is_read_once(spark, medium):
+    from tidemark.sources import logs
+
+    def counted(log, read):
+        def count(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+        return log.mapInArrow(count, log.schema)
+
+    tables = logs.book_log(spark, medium), logs.order_log(spark, medium)
+    read = [spark.sparkContext.accumulator(0) for _ in tables]
+    book_count_changes_frame(*map(counted, tables, read)).write.format("noop").mode("overwrite").save()
+    assert [r.value for r in read] == [t.count() for t in tables]
 
 
 def test_merge_is_idempotent_and_reaches_the_snapshot(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.scalars import name_uuid
 from tidemark.operators.changelog import deleted_keys, latest_per_key, live_books
-from tidemark.operators.scan import Running, max_offset, offset_chunk, offsets_fit_one_chunk, segmented_scan
+from tidemark.operators.scan import Running, running_aggregates
 from tidemark.session import ship_package
 from tidemark.sources import logs
 
@@ -50,12 +50,8 @@ def write_dropped_book_records(spark: SparkSession, tables_dir: str, out_path: s
     dropped_book_records(spark, tables_dir).write.mode("overwrite").parquet(out_path)
 
 
-def book_history(book_log: DataFrame, offset_width: int | None = None) -> DataFrame:
-    """Each keyed book record with the record before it of the same key.
-
-    The previous record comes from a segmented scan, so a key with a very long
-    history is spread over offset chunks instead of one task.
-    """
+def book_history(book_log: DataFrame) -> DataFrame:
+    """Each keyed book record with the record before it of the same key."""
     rows = book_log.where(F.col("key").isNotNull()).select(
         "key", "partition", "offset", "timestamp",
         F.col("value").isNull().alias("deleted"),
@@ -63,11 +59,7 @@ def book_history(book_log: DataFrame, offset_width: int | None = None) -> DataFr
         F.col("value.book_title").alias("book_title"),
     ).distinct()
     me = F.struct(F.col("deleted"), F.col("book_id"), F.col("book_title"))
-    chunk = offset_chunk(F.col("offset")) if offset_width is None else offset_chunk(F.col("offset"), offset_width)
-    # all records of a key sit in one partition, so offsets bound a key's records
-    bounded = offset_width is None and offsets_fit_one_chunk(max_offset(book_log))
-    return segmented_scan(rows, ["key"], ["offset"], chunk, [Running("previous", "last", me, inclusive=False)],
-                          bounded=bounded)
+    return running_aggregates(rows, ["key"], ["offset"], [Running("previous", "last", me, inclusive=False)])
 
 
 def classify_change(prev: Column) -> Column:

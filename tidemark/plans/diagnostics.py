@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import card_digits, card_valid, is_uuid_text
 from tidemark.operators.records import join_per_key, order_rows, order_rows_lenient
-from tidemark.operators.scan import OFFSET_CHUNK, max_offset, running_max_by_offset
+from tidemark.operators.scan import Running, running_aggregates
 from tidemark.plans.books import _report, duplicate_rows
 from tidemark.sources import logs
 
@@ -58,20 +58,17 @@ def repeated_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "order_id", "records", (F.col("lo") == F.col("hi")).alias("same_payload"), "units", "first_at", "last_at")
 
 
-def late_records(spark: SparkSession, tables_dir: str, offset_width: int | None = None) -> DataFrame:
+def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with a timestamp earlier than one written before them in their partition.
 
-    The running maximum is a segmented scan by offset range, so one large
-    topic partition is spread over many tasks.
+    The running maximum goes by ranges of offsets, so one large topic partition
+    is spread over many tasks.
     """
     parts = []
     for name in LOG_TABLES:
-        raw = logs.read_table(spark, tables_dir, name)
-        df = raw.select(*logs.IDENTITY, "timestamp").distinct()
-        width = offset_width or OFFSET_CHUNK
-        largest = max_offset(raw) if offset_width is None else None
-        scanned = running_max_by_offset(df, ["topic", "partition"], "timestamp", "max_earlier",
-                                        inclusive=False, width=width, largest_offset=largest)
+        df = logs.read_table(spark, tables_dir, name).select(*logs.IDENTITY, "timestamp").distinct()
+        scanned = running_aggregates(df, ["topic", "partition"], ["offset"],
+                                     [Running("max_earlier", "max", F.col("timestamp"), inclusive=False)])
         parts.append(scanned.where(F.col("max_earlier") > F.col("timestamp")).select(
             F.lit(name).alias("source_table"), *logs.IDENTITY, "timestamp", "max_earlier",
             (F.unix_micros("max_earlier") - F.unix_micros("timestamp")).alias("lateness_us")))
