@@ -33,6 +33,7 @@ CASES = {
     "order_quality_report": (diagnostics.order_quality_report, diagnostics.ORDER_QUALITY_REPORT_SQL, False),
     "running_units_by_book": (history.running_units_by_book, history.RUNNING_UNITS_BY_BOOK_SQL, True),
     "book_count_changes": (history.book_count_changes, history.BOOK_COUNT_CHANGES_SQL, True),
+    "units_by_title_at_sale": (history.units_by_title_at_sale, history.UNITS_BY_TITLE_AT_SALE_SQL, True),
     "coalesced_count_updates": (history.coalesced_count_updates, history.COALESCED_COUNT_UPDATES_SQL, True),
     "duplicate_deliveries": (diagnostics.duplicate_deliveries, diagnostics.DUPLICATE_DELIVERIES_SQL, False),
     "book_quality_report": (books.book_quality_report, books.BOOK_QUALITY_REPORT_SQL, False),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from tidemark.plans import books, diagnostics, generate, history, totals, wire
+from tidemark.plans import books, diagnostics, generate, history, loading, partitions, totals, upkeep, wire
 from tidemark.session import build_session
 from tidemark.sources import logs
 from tidemark.streaming import jobs
@@ -35,6 +35,7 @@ BATCH = {
     "running_units_by_book": history.running_units_by_book, "book_count_changes": history.book_count_changes,
     "coalesced_count_updates": history.coalesced_count_updates,
     "book_totals_at_time": history.book_totals_at_time, "merge_book_totals": history.merge_book_totals,
+    "units_by_title_at_sale": history.units_by_title_at_sale,
     "decode_book_records": wire.decode_book_records, "decode_order_records": wire.decode_order_records,
     "decode_count_records": wire.decode_count_records, "corrupt_record_report": wire.corrupt_record_report,
     "resolve_writer_schemas": wire.resolve_writer_schemas, "schema_usage": wire.schema_usage,
@@ -59,6 +60,9 @@ WRITERS = {
     "order_quarantine": diagnostics.write_order_quarantine,
     "rekey_orders": diagnostics.write_rekeyed_orders,
     "corrupt_quarantine": wire.write_corrupt_quarantine,
+    "load_topics": loading.load_topics,
+    "compact_count_changes": upkeep.compact_count_changes,
+    "repartition_topics": partitions.repartition_topics,
 }
 
 
