@@ -11,7 +11,7 @@ Layout:
 - ``sources``   declared schemas and readers for the landed topic tables
 - ``functions`` column expressions (ids, card numbers, 32-bit wrapping, Avro)
 - ``operators`` DataFrame-to-DataFrame building blocks (dedupe, latest per
-  key, segmented scans, checks, wire decoding)
+  key, running aggregates, checks, wire decoding)
 - ``plans``     the batch jobs, each a function of (spark, tables_dir)
 - ``streaming`` the Structured Streaming jobs and their changelog sinks
 """
