@@ -7,9 +7,9 @@ under the shared scratch root and return the resulting table.
 
 State. Totals and current books never expire (a deleted book keeps its total
 for when it returns), so there is no watermark and nothing is dropped as
-late. Landed copies of a record are removed by a streaming deduplication on
-(topic, partition, offset) wherever a record is counted; its state holds one
-small row per distinct identity, kept in RocksDB.
+late. Landed copies of a record are removed by ``first_deliveries`` wherever a
+record is counted; its state is a compressed bitmap per block of offsets, kept
+in RocksDB, so it grows with gaps in the offsets and not with the records.
 
 Hot keys. Every keyed aggregate here is combined per micro-batch before the
 state store exchange, so a hot book costs one partial row per task and batch.
@@ -27,6 +27,7 @@ from tidemark.operators import wire
 from tidemark.operators.records import checked_field, require_values
 from tidemark.session import new_run_dir
 from tidemark.sources import logs
+from tidemark.streaming.deliveries import first_deliveries
 from tidemark.streaming.sinks import ChangelogSink, read_changelog_table, start_append_query, start_update_query
 
 
@@ -54,11 +55,7 @@ def _read_or_empty(spark: SparkSession, path: str, key: list[str], schema: str)
 
 def units_stream_frame(orders: DataFrame) -> DataFrame:
     """Streaming per-book totals: fail on null values, count identities once."""
-    rows = require_values(orders, "order").select(
-        *logs.IDENTITY, checked_field("book_id", "order").alias("book_id"),
-        checked_field("quantity", "order").alias("quantity"))
-    rows = rows.dropDuplicates(logs.IDENTITY)
-    return rows.groupBy("book_id").agg(
+    return deduped_orders(orders).groupBy("book_id").agg(
         F.sum(F.col("quantity").cast("long")).alias("total"), F.count(F.lit(1)).alias("orders"))
 
 
@@ -153,7 +150,7 @@ def deduped_orders(orders: DataFrame) -> DataFrame:
     rows = require_values(orders, "order").select(
         *logs.IDENTITY, checked_field("book_id", "order").alias("book_id"),
         checked_field("quantity", "order").alias("quantity"))
-    return rows.dropDuplicates(logs.IDENTITY)
+    return first_deliveries(rows)
 
 
 def start_book_totals(books: DataFrame, orders: DataFrame, checkpoint: str, out: str, **trigger) -> StreamingQuery:
@@ -179,8 +176,9 @@ def book_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wire_state_frame(envelopes: DataFrame, registry: dict[int, wire.WriterSchema]) -> DataFrame:
     """Decode the raw books and orders topics and fold them as ``joined_state_frame``."""
     books = wire.decode_topic(envelopes, registry, logs.BOOKS_TOPIC)
-    orders = wire.decode_topic(envelopes, registry, logs.ORDERS_TOPIC, allow_tombstones=False) \
-        .dropDuplicates(["topic", "partition", "offset"])
+    orders = first_deliveries(
+        wire.decode_topic(envelopes, registry, logs.ORDERS_TOPIC, allow_tombstones=False)
+        .select(*logs.IDENTITY, "book_id", "quantity"))
     book_log = books.select("key", F.when(~F.col("deleted"), F.struct("book_id", "book_title")).alias("value"),
                             "topic", "partition", "offset", "timestamp")
     return joined_state_frame(book_log, orders.select("book_id", "quantity"))
@@ -240,7 +238,7 @@ def book_totals_from_wire_stream(spark: SparkSession, tables_dir: str) -> DataFr
 
 def start_dedup_records(envelopes: DataFrame, checkpoint: str, out: str, **trigger) -> StreamingQuery:
     """Append each landed identity once, whichever batch its copies arrive in."""
-    return start_append_query(envelopes.dropDuplicates(logs.IDENTITY), checkpoint, out, **trigger)
+    return start_append_query(first_deliveries(envelopes), checkpoint, out, **trigger)
 
 
 def dedup_landed_records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,9 +251,9 @@ def dedup_landed_records_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def order_scan_frame(orders: DataFrame) -> DataFrame:
-    rows = require_values(orders, "order").dropDuplicates(logs.IDENTITY)
-    return rows.select("key", "value.order_id", "value.book_id", "value.quantity", "value.card_number",
-                       "partition", "offset", "timestamp")
+    fields = [checked_field(c, "order").alias(c) for c in ("order_id", "book_id", "quantity", "card_number")]
+    rows = require_values(orders, "order").select("topic", "key", *fields, "partition", "offset", "timestamp")
+    return first_deliveries(rows).drop("topic")
 
 
 def start_order_scan(orders: DataFrame, checkpoint: str, out: str, **trigger) -> StreamingQuery:
