@@ -4,11 +4,14 @@ pure-Python reader to check the corruption reasons against."""
 from __future__ import annotations
 
 import json
+import random
 
+import pyarrow as pa
 import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 
+from tidemark.functions import avro
 from tidemark.operators import wire
 from tidemark.plans import wire as wire_jobs
 from tidemark.sources import logs
@@ -127,6 +130,35 @@ def test_decode_vectors(spark):
     assert sorted(tuple(r) for r in out) == sorted([("A", "Alpha", 300), ("A", "", 2147483647)])
 
 
+def _py_fields(value: bytes, types: list[str]) -> tuple | None:
+    pos, out = 5, []
+    for kind in types:
+        v = _py_varint(value, pos)
+        if v is None:
+            return None
+        number, pos = (v[0] >> 1) ^ -(v[0] & 1), pos + v[1]
+        if kind == "string":
+            if number < 0 or pos + number > len(value):
+                return None
+            out.append(value[pos:pos + number].decode("utf-8", errors="replace"))
+            pos += number
+        else:
+            out.append((number + 2**31) % 2**32 - 2**31)
+    return tuple(out)
+
+
+def test_batches_decode_as_single_records():
+    """Random bodies, made up for the test, many of them cut short or not UTF-8."""
+    rng = random.Random(5)
+    values = [bytes(5) + bytes(rng.choice([0, 1, 2, 4, 6, 65, 128, 200, 255]) for _ in range(rng.randrange(14)))
+              for _ in range(20_000)]
+    for types in (["string", "int"], ["int", "string", "string"], ["int"]):
+        expected = [_py_fields(v, types) for v in values[3:]]
+        whole, fields = avro.decode_bodies(pa.array(values, pa.binary())[3:], types)
+        assert list(whole) == [e is not None for e in expected]
+        assert list(zip(*(f.to_pylist() for f in fields))) == [e for e in expected if e is not None]
+
+
 def test_round_trip_of_typed_logs(spark, small):
     """Encoding the typed books log and decoding it again returns every value."""
     encoded = wire_jobs.encode_book_records(spark, small).withColumn("topic", F.lit(logs.BOOKS_TOPIC))

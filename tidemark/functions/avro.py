@@ -7,17 +7,19 @@ then the body.
 
 Encoding and the frame header are built-in column expressions, so they stay
 inside whole-stage code generation. A body is a chain of variable-length
-fields, each starting where the previous one ends; ``decode_body`` reads it
-in plain Python and runs inside Arrow-batched ``mapInArrow`` tasks.
+fields, each starting where the previous one ends; ``decode_bodies`` reads each
+field for a whole Arrow batch of records at once, inside ``mapInArrow`` tasks.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
 MAX_VARINT_BYTES = 5
+HEADER_BYTES = 5
 
 
 # ---------------------------------------------------------------- encoding
@@ -70,39 +72,57 @@ def header_schema_id(value: Column) -> Column:
     return F.when(framed, F.when(unsigned < 1 << 31, unsigned).otherwise(unsigned - (1 << 32)).cast("int"))
 
 
-def read_varint(buf: bytes, pos: int) -> tuple[int, int] | None:
-    """(raw value, next position) of the varint at 0-based ``pos``, or None
-    when it runs past the end or is longer than 5 bytes."""
-    raw = 0
+def read_varints(data: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The varints of ``data`` that begin at the places ``at``: their raw values, the places after
+    them, and whether each ends before ``end`` and within five bytes."""
+    raw, after = np.zeros(len(at), np.int64), at.copy()
+    unfinished, complete = np.ones(len(at), bool), np.zeros(len(at), bool)
     for i in range(MAX_VARINT_BYTES):
-        at = pos + i
-        if at >= len(buf):
-            return None
-        b = buf[at]
-        raw |= (b & 0x7F) << (7 * i)
-        if b < 0x80:
-            return raw, at + 1
-    return None
-
-
-def decode_body(buf: bytes, types: list[str]) -> list | None:
-    """Field values of an Avro record body starting at byte 5 of a framed
-    value, or None when the body is corrupt. Ints wrap into 32 bits."""
-    pos = 5
-    out = []
-    for typ in types:
-        got = read_varint(buf, pos)
-        if got is None:
-            return None
-        raw, pos = got
-        n = (raw >> 1) ^ -(raw & 1)
-        if typ == "string":
-            if n < 0 or pos + n > len(buf):
-                return None
-            out.append(buf[pos:pos + n].decode("utf-8", errors="replace"))
-            pos += n
-        elif typ == "int":
-            out.append(((n + 2**31) % 2**32) - 2**31)
-        else:
-            return None
-    return out
+        unfinished &= after < end
+        byte = np.zeros(len(at), np.int64)
+        byte[unfinished] = data[after[unfinished]]
+        raw |= (byte & 0x7F) << (7 * i)
+        after += unfinished
+        complete |= unfinished & (byte < 0x80)
+        unfinished &= byte >= 0x80
+    return raw, after, complete
+
+
+def slices(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
+    """The texts of ``length`` bytes from ``start`` on; bytes that are not UTF-8 become U+FFFD."""
+    bounds = np.concatenate([[0], np.cumsum(length)])
+    joined = data[np.repeat(start - bounds[:-1], length) + np.arange(bounds[-1])]
+    found = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(joined)])
+    try:
+        return found.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([v.decode("utf-8", errors="replace") for v in found.to_pylist()], pa.string())
+
+
+def decode_bodies(values: pa.Array, types: list[str]) -> tuple[np.ndarray, list[pa.Array]]:
+    """The fields of framed Avro records that share a writer schema, read field by field for all at once.
+
+    Returns which records decode in full, and per field an array of the values of those. Ints wrap into 32 bits.
+    """
+    if not len(values):
+        return np.zeros(0, bool), [pa.array([], pa.int32() if kind == "int" else pa.string()) for kind in types]
+    values = values.cast(pa.large_binary())
+    _, bounds, data = values.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[values.offset:values.offset + len(values) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    at, end = bounds[:-1] + HEADER_BYTES, bounds[1:]
+    whole, fields = np.ones(len(values), bool), []
+    for kind in types:
+        if kind not in ("string", "int"):
+            whole[:] = False
+        raw, at, complete = read_varints(data, at, end)
+        number = (raw >> 1) ^ -(raw & 1)
+        whole &= complete
+        if kind == "string":
+            whole &= (number >= 0) & (at + number <= end)
+            number = np.where(whole, number, 0)
+        fields.append((kind, at, number))
+        if kind == "string":
+            at = at + number
+    return whole, [pa.array(number[whole].astype(np.int32)) if kind == "int" else slices(data, at[whole], number[whole])
+                   for kind, at, number in fields]

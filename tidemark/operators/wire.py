@@ -13,11 +13,15 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import avro
+from tidemark.session import ship_package
 from tidemark.sources.logs import BOOKS_TOPIC, COUNTS_TOPIC, ORDERS_TOPIC
 
 # Reader records per topic: (field name, avro type) in reader order.
@@ -88,48 +92,31 @@ def decode_bodies(df: DataFrame, registry: dict[int, WriterSchema], value: str =
 
     The body is a sequence of variable-length fields, each starting where the
     previous one ends, which SQL expressions can only express as a chain that
-    Catalyst re-inlines. It is decoded instead by a small varint reader over
-    Arrow batches in ``mapInArrow``: no shuffle, columnar transfer, one pass.
+    Catalyst re-inlines. It is decoded instead in ``mapInArrow``, field by field
+    for a whole Arrow batch at once: no shuffle, columnar transfer, one pass.
     """
-    import pyarrow as pa
-
-    from tidemark.session import ship_package
-
     ship_package(df.sparkSession)
     df = df.withColumn("_sid", avro.header_schema_id(F.col(value)))
     schemas = sorted(registry.values(), key=lambda s: s.schema_id)
     extra = _decoded_fields(schemas)
-    spark_types = {"string": "string", "int": "int", "ok": "boolean"}
-    out_schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField(n, T.StringType() if t not in spark_types else
-                         {"string": T.StringType(), "int": T.IntegerType(), "ok": T.BooleanType()}[t])
-           for n, t in extra])
-    plan = {s.schema_id: [t for _, t in s.fields] for s in schemas}
-    arrow_types = {"string": pa.string(), "int": pa.int32(), "ok": pa.bool_()}
-    value_name = value
+    types = {"int": T.IntegerType(), "ok": T.BooleanType()}
+    out_schema = T.StructType([*df.schema.fields, *(T.StructField(n, types.get(t, T.StringType())) for n, t in extra)])
 
     def decode(batches):
         for batch in batches:
-            values = batch.column(value_name).to_pylist()
-            sids = batch.column("_sid").to_pylist()
-            cols = {n: [None] * len(values) for n, _ in extra}
-            for i, (v, sid) in enumerate(zip(values, sids)):
-                types = plan.get(sid)
-                if types is None or v is None:
-                    continue
-                vals = avro.decode_body(v, types)
-                cols[f"_w{sid}__ok"][i] = vals is not None
-                if vals is not None:
-                    for (name, _), x in zip(registry[sid].fields, vals):
-                        cols[_col_name(sid, name)][i] = x
-            arrays = list(batch.columns) + [pa.array(cols[n], type=arrow_types.get(t, pa.string()))
-                                            for n, t in extra]
-            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out_schema.fields])
-
-    decoded = df.mapInArrow(decode, out_schema)
-    return decoded.withColumns({f"_w{s.schema_id}__ok": F.coalesce(F.col(f"_w{s.schema_id}__ok"), F.lit(False))
-                                for s in schemas})
+            ids = batch["_sid"]
+            columns = []
+            for s in schemas:
+                own = pc.fill_null(pc.equal(ids, s.schema_id), False)
+                whole, fields = avro.decode_bodies(batch[value].filter(own), [t for _, t in s.fields])
+                decoded = own.to_numpy(zero_copy_only=False).copy()
+                decoded[decoded] = whole
+                # Back from the rows that decoded to all rows of the batch.
+                place = pa.array(np.cumsum(decoded) - 1, pa.int64(), mask=~decoded)
+                columns += [*(field.take(place) for field in fields), pa.array(decoded)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], out_schema.names)
+
+    return df.mapInArrow(decode, out_schema)
 
 
 def reader_field(registry: dict[int, WriterSchema], reader: list[tuple[str, str]], name: str) -> Column:
