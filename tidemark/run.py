@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from tidemark.plans import books, diagnostics, generate, history, loading, partitions, totals, upkeep, wire
+from tidemark.plans import books, diagnostics, generate, history, loading, partitions, publishing, totals, upkeep, wire
 from tidemark.session import build_session
 from tidemark.sources import logs
 from tidemark.streaming import jobs
@@ -63,6 +63,7 @@ WRITERS = {
     "load_topics": loading.load_topics,
     "compact_count_changes": upkeep.compact_count_changes,
     "repartition_topics": partitions.repartition_topics,
+    "repair_published_counts": publishing.repair_published_counts,
 }
 
 
