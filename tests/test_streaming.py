@@ -16,6 +16,7 @@ from tidemark.plans import wire as wire_jobs
 from tidemark.session import scratch_root
 from tidemark.sources import logs
 from tidemark.streaming import jobs
+from tidemark.streaming.restarts import resumed_totals
 from tidemark.streaming.sinks import read_changelog_table
 
 
@@ -62,6 +63,12 @@ def test_trace_in_three_batches(spark):
         assert {tuple(r) for r in read_changelog_table(spark, f"{run}/changes", ["key"]).collect()} == expected
 
 
+def test_resumed_totals(spark):
+    parts = [logs_upto(spark, 7)[:2], logs_upto(spark, 99, 6)[:2]]  # two records land in both
+    found = resumed_totals(spark, *parts, _run_dir(spark, "resumed"))
+    assert rows_of(found) == [("A", 11, "A", "Alpha 3e", 0), ("C", None, "X", "Gamma", 7)]
+
+
 def test_latest_books_and_units_streams(spark, small):
     assert rows_of(jobs.latest_books_stream(spark, small)) == rows_of(book_jobs.latest_books(spark, small))
     assert rows_of(jobs.units_by_book_stream(spark, small)) == rows_of(totals.units_by_book(spark, small))

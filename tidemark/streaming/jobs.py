@@ -43,7 +43,7 @@ def _fresh_state(spark: SparkSession) -> dict:
     return {"partitions": max(1, spark.sparkContext.defaultParallelism)}
 
 
-def _read_or_empty(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
     try:
         return read_changelog_table(spark, path, key)
     except AnalysisException:
@@ -73,7 +73,7 @@ def units_by_book_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = start_units_by_book(_stream(spark, tables_dir, "order_log"), f"{run}/checkpoint", f"{run}/changes",
                             **_fresh_state(spark))
     q.awaitTermination()
-    return _read_or_empty(spark, f"{run}/changes", ["book_id"], UNITS_SCHEMA)
+    return read_or_empty(spark, f"{run}/changes", ["book_id"], UNITS_SCHEMA)
 
 
 # ---------------------------------------------------------------- current books
@@ -109,7 +109,7 @@ def latest_books_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = start_latest_books(_stream(spark, tables_dir, "book_log"), f"{run}/checkpoint", f"{run}/changes",
                            **_fresh_state(spark))
     q.awaitTermination()
-    return _read_or_empty(spark, f"{run}/changes", ["key"], LATEST_BOOKS_SCHEMA)
+    return read_or_empty(spark, f"{run}/changes", ["key"], LATEST_BOOKS_SCHEMA)
 
 
 # ---------------------------------------------------------------- the joined totals
@@ -167,7 +167,7 @@ def book_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = start_book_totals(_stream(spark, tables_dir, "book_log"), _stream(spark, tables_dir, "order_log"),
                           f"{run}/checkpoint", f"{run}/changes", **_fresh_state(spark))
     q.awaitTermination()
-    return _read_or_empty(spark, f"{run}/changes", ["key"], TOTALS_SCHEMA)
+    return read_or_empty(spark, f"{run}/changes", ["key"], TOTALS_SCHEMA)
 
 
 # ---------------------------------------------------------------- totals from the wire
@@ -229,7 +229,7 @@ def book_totals_from_wire_stream(spark: SparkSession, tables_dir: str) -> DataFr
     q = start_wire_totals(_stream(spark, tables_dir, "topic_records"), registry, f"{run}/checkpoint",
                           f"{run}/changes", **_fresh_state(spark))
     q.awaitTermination()
-    t = _read_or_empty(spark, f"{run}/changes", ["key"], WIRE_TOTALS_SCHEMA + ", record_key BINARY")
+    t = read_or_empty(spark, f"{run}/changes", ["key"], WIRE_TOTALS_SCHEMA + ", record_key BINARY")
     return t.select("key", "book_id", "book_title", "total", "count_value")
 
 
