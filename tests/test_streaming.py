@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 from trace import FINAL, logs_upto
 
 from tidemark.operators import wire
+from tidemark.operators.records import order_rows
 from tidemark.plans import books as book_jobs
 from tidemark.plans import totals
 from tidemark.plans import wire as wire_jobs
@@ -74,6 +76,36 @@ def test_latest_books_and_units_streams(spark, small):
     assert rows_of(jobs.units_by_book_stream(spark, small)) == rows_of(totals.units_by_book(spark, small))
 
 
+# Per stream: the log it reads, how it starts, the key of its table (none: rows are appended) and the batch result.
+RESTARTED = {
+    "units_by_book": ("order_log", jobs.start_units_by_book, ["book_id"], totals.units_by_book),
+    "latest_books": ("book_log", jobs.start_latest_books, ["key"], book_jobs.latest_books),
+    "wire_totals": ("topic_records", None, ["key"], wire_jobs.book_totals_from_wire),
+    "landed_records": ("topic_records", jobs.start_dedup_records, None,
+                       lambda spark, tables: logs.topic_records(spark, tables).dropDuplicates(logs.IDENTITY)),
+    "order_scan": ("order_log", jobs.start_order_scan, None,
+                   lambda spark, tables: order_rows(logs.order_log(spark, tables)).drop("topic")),
+}
+
+
+@pytest.mark.parametrize("name", sorted(RESTARTED))
+def test_stop_and_restart(spark, small, name):
+    """Later records land first; then the stream is resumed over the others and copies of some that it has read."""
+    table, start, key, batch = RESTARTED[name]
+    if start is None:
+        registry = wire.load_registry(logs.registry_schemas(spark, small))
+
+        def start(rows, *paths):
+            return jobs.start_wire_totals(rows, registry, *paths)
+    run, records = _run_dir(spark, name), logs.read_table(spark, small, table)
+    for part in (F.col("offset") % 3 > 0, F.col("offset") % 2 == 0, F.col("offset") % 3 == 0):
+        records.where(part).write.mode("append").parquet(logs.table_path(run, table))
+        start(logs.read_table_stream(spark, run, table), f"{run}/state", f"{run}/out").awaitTermination()
+    expected = batch(spark, small)
+    found = read_changelog_table(spark, f"{run}/out", key) if key else spark.read.parquet(f"{run}/out")
+    assert rows_of(found.select(expected.columns)) == rows_of(expected)
+
+
 def test_streams_match_sql(spark, small):
     from conftest import sql_rows
     assert rows_of(jobs.scan_order_stream(spark, small)) == sql_rows(small, jobs.SCAN_ORDER_STREAM_SQL)
