@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +63,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_run_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder as by ``new_run_dir`` that is deleted at the end: for tables that no later step reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(new_run_dir(spark, name))
+    try:
+        yield path.toString()
+    finally:
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 _SHIPPED: set[str] = set()
 
 
