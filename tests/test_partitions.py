@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
 from tidemark.functions.murmur import murmur2
-from tidemark.plans.partitions import repartition_topics, repartitioned
+from tidemark.plans import partitions, wire
+from tidemark.plans.partitions import move_consumer_groups, repartition_topics, repartitioned
 from tidemark.sources import logs
 
 
@@ -36,3 +40,25 @@ def test_records_without_a_key(spark):
     rows = [(None, b"v", "t", p, 5, None) for p in (0, 3, 14)]
     table = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
     assert {(r.source_partition, r.partition) for r in repartitioned(table).collect()} == {(0, 0), (3, 3), (14, 2)}
+
+
+@pytest.mark.parametrize("block_bits", [3, 16])
+def test_groups_go_on_where_they_stopped(spark, medium, tmp_path, monkeypatch, block_bits):
+    monkeypatch.setattr(partitions, "BLOCK_BITS", block_bits)
+    found = {tuple(r[:3]): tuple(r[3:]) for r in move_consumer_groups(spark, medium, str(tmp_path / "moved"), 5).collect()}
+    old = logs.topic_records(spark, medium).dropDuplicates(logs.IDENTITY).orderBy("topic", "partition", "offset").collect()
+    latest, written = {}, defaultdict(list)
+    for r in old:
+        latest[r.topic, r.partition] = time = max(r.timestamp, latest.get((r.topic, r.partition), r.timestamp))
+        new = r.partition if r.key is None else int(murmur2(pd.Series([bytes(r.key)]))[0]) & 0x7FFFFFFF
+        written[r.topic, new % 5].append((time, r.partition, r.offset))
+    stands = {(r.group_id, r.topic, r.partition): r.position for r in wire.latest_committed_offsets(spark, medium).collect()}
+    expected = {}
+    for group, topic in {key[:2] for key in stands}:
+        for new in range(5):
+            unread = [offset >= stands.get((group, topic, p), offset + 1) for _, p, offset in sorted(written[topic, new])]
+            start = unread.index(True) if any(unread) else len(unread)
+            expected[group, topic, new] = start, sum(unread), len(unread) - start - sum(unread)
+    assert found == expected
+    commits = spark.read.parquet(str(tmp_path / "moved/consumer_offsets.parquet"))
+    assert {(r.group_id, r.topic, r.partition): r.committed_offset for r in commits.collect()} == {k: v[0] for k, v in found.items()}

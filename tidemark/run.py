@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from tidemark.plans import books, diagnostics, generate, history, loading, partitions, publishing, totals, upkeep, wire
+from tidemark.plans import books, charts, diagnostics, generate, history, loading, partitions, publishing, totals, upkeep, wire
 from tidemark.session import build_session
 from tidemark.sources import logs
 from tidemark.streaming import jobs
@@ -35,7 +35,7 @@ BATCH = {
     "running_units_by_book": history.running_units_by_book, "book_count_changes": history.book_count_changes,
     "coalesced_count_updates": history.coalesced_count_updates,
     "book_totals_at_time": history.book_totals_at_time, "merge_book_totals": history.merge_book_totals,
-    "units_by_title_at_sale": history.units_by_title_at_sale,
+    "units_by_title_at_sale": history.units_by_title_at_sale, "weekly_bestsellers": charts.weekly_bestsellers,
     "decode_book_records": wire.decode_book_records, "decode_order_records": wire.decode_order_records,
     "decode_count_records": wire.decode_count_records, "corrupt_record_report": wire.corrupt_record_report,
     "resolve_writer_schemas": wire.resolve_writer_schemas, "schema_usage": wire.schema_usage,
@@ -63,6 +63,7 @@ WRITERS = {
     "load_topics": loading.load_topics,
     "compact_count_changes": upkeep.compact_count_changes,
     "repartition_topics": partitions.repartition_topics,
+    "move_consumer_groups": partitions.move_consumer_groups,
     "repair_published_counts": publishing.repair_published_counts,
 }
 
