@@ -47,7 +47,7 @@ def test_rekeyed_output_keeps_each_key_in_one_file(spark, small):
 
 def test_consumer_log_writes_lines_and_commits(spark, small):
     base = _out(spark, "consumer")
-    wire.run_consumer_record_log(spark, small, f"{base}/lines", f"{base}/commits")
+    run.main(["consumer_record_log", small, base])
     lines = spark.read.text(f"{base}/lines").collect()
     assert lines and all(r.value.startswith("Received the ") for r in lines)
     commits = spark.read.parquet(f"{base}/commits").collect()

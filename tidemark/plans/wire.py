@@ -12,6 +12,7 @@ from tidemark.operators import wire
 from tidemark.operators.changelog import live_books
 from tidemark.operators.records import distinct_records, join_per_key, require_values
 from tidemark.plans.totals import BOOK_TOTALS_SQL, book_totals, join_totals, units_per_book
+from tidemark.session import new_run_dir
 from tidemark.sources import logs
 
 # ---------------------------------------------------------------- decoding
@@ -249,11 +250,20 @@ def consumer_record_log(spark: SparkSession, tables_dir: str, group_id: str = LO
     return df.select("topic", "partition", "offset", F.when(F.col("value").isNotNull(), line).alias("line"))
 
 
+def write_record_log(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Log what the logging group has not read, as ``lines`` and ``commits`` under ``out_path``."""
+    run_consumer_record_log(spark, tables_dir, f"{out_path}/lines", f"{out_path}/commits")
+
+
 def run_consumer_record_log(spark: SparkSession, tables_dir: str, text_out: str, commits_out: str,
                             group_id: str = LOGGER_GROUP) -> None:
     """Write the lines to a text log, then commit the new positions (one past the
-    last offset read per partition) to a commits table."""
-    lines = consumer_record_log(spark, tables_dir, group_id)
+    last offset read per partition) to a commits table.
+
+    The records are read once, so that one that lands meanwhile is not committed unlogged."""
+    lines, path = consumer_record_log(spark, tables_dir, group_id), new_run_dir(spark, "record-log")
+    lines.write.parquet(path)
+    lines = spark.read.schema(lines.schema).parquet(path)
     lines.where(F.col("line").isNotNull()).select("line").write.mode("append").text(text_out)
     commits = lines.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     commits.select(F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",

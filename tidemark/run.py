@@ -60,6 +60,7 @@ WRITERS = {
     "order_quarantine": diagnostics.write_order_quarantine,
     "rekey_orders": diagnostics.write_rekeyed_orders,
     "corrupt_quarantine": wire.write_corrupt_quarantine,
+    "consumer_record_log": wire.write_record_log,
     "load_topics": loading.load_topics,
     "compact_count_changes": upkeep.compact_count_changes,
     "repartition_topics": partitions.repartition_topics,
