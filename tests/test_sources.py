@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import rows_of
 from tidemark import run
 from tidemark.functions.avro import header_schema_id
 from tidemark.plans import books, totals
-from tidemark.session import new_run_dir
+from tidemark.session import new_run_dir, passing_run_dir
 from tidemark.sources import logs
 from tidemark.streaming import jobs
 
@@ -44,3 +45,12 @@ def test_requested_orders_are_added_with_new_ids(spark, small, monkeypatch):
     added = after.join(logs.order_log(spark, small).select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
     assert after.count() == before + 200
     assert added.select("value.order_id").distinct().count() == added.select("partition", "offset").distinct().count() == 200
+
+
+def test_passing_tables_are_deleted(spark):
+    with pytest.raises(ValueError), passing_run_dir(spark, "passing") as path:
+        spark.range(3).write.parquet(path)
+        assert spark.read.parquet(path).count() == 3
+        raise ValueError
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(path)
