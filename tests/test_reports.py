@@ -32,6 +32,12 @@ def test_approx_distinct_within_ten_percent(spark, request, scale):
         assert abs(got[b].distinct_orders_est - len(s)) <= 0.1 * len(s)
 
 
+def test_approx_distinct_holds_small_sketches(spark, small):
+    """Books with few orders have small sketches, which a task can sort when there are too many to hold."""
+    plan = diagnostics.approx_distinct_orders_per_book(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "ObjectHashAggregate" in plan
+
+
 @pytest.mark.parametrize("scale", ["small", "medium"])
 def test_approx_hot_books_thresholds(spark, request, scale):
     tables_dir = request.getfixturevalue(scale)

@@ -3,6 +3,7 @@ key mismatches, repeated ids, hot keys and order data checks."""
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -140,10 +141,16 @@ def hot_book_keys(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFr
 
 
 def approx_distinct_orders_per_book(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct order ids per book id (HyperLogLog++, relative sd ``rsd``)."""
+    """Estimated distinct order ids per book id (HyperLogLog sketches, relative sd of at most ``rsd``).
+
+    A sketch grows with the ids it has seen, up to a fixed size, so the many books with few orders take
+    little memory. The ids are hashed first, as a sketch skips empty texts.
+    """
     orders = order_rows_lenient(logs.order_log(spark, tables_dir), ["order_id", "book_id"])
+    registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)  # as a power of two, within what a sketch allows
+    ids = F.when(F.col("order_id").isNotNull(), F.xxhash64("order_id"))
     return orders.groupBy("book_id").agg(
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("distinct_orders_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(ids, registers)).cast("double").alias("distinct_orders_est"),
         F.count(F.lit(1)).alias("orders"))
 
 
