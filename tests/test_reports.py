@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tidemark.operators.records import KEY_PARTS, deal_per_key, join_per_key
 from tidemark.plans import diagnostics
 from tidemark.sources import logs
 
@@ -92,3 +93,25 @@ def test_order_quality_report_by_hand(spark, odd):
     expected["duplicate_row"] = everything - len(distinct)
     got = {r.check: r.records for r in diagnostics.order_quality_report(spark, odd).collect()}
     assert got == {k: expected[k] for k in [*diagnostics.ORDER_CHECKS, "duplicate_row"]}
+
+
+def test_only_frequent_keys_are_dealt(spark):
+    """One key with half of the records, thousands with one each, and some without a key."""
+    records = spark.range(8_000).selectExpr("id AS offset", "CASE WHEN id % 20 = 7 THEN NULL WHEN id % 2 = 0 THEN 'often' ELSE 'k' || id END AS key")
+    table = spark.range(-500, 8_000).selectExpr("'k' || id AS key", "id AS n").unionAll(
+        spark.createDataFrame([("often", -1), (None, -2)], "key string, n long"))
+    dealt, repeated = deal_per_key(records, table, "key")
+    assert repeated.where("key IS NOT NULL").count() == 8_500 + KEY_PARTS
+    assert dealt.where("key = 'often'").select("_part").distinct().count() == KEY_PARTS
+    for how in ("inner", "left"):
+        expected = records.join(table, "key", how).select("offset", "key", "n")
+        found = join_per_key(records, table, "key", how).select("offset", "key", "n")
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_early_orders_are_counted_once(spark, small):
+    """Copies are removed from the early orders only, so no task has to hold all orders."""
+    plan = diagnostics.orders_before_book(spark, small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join Inner" in line)
+    assert any("Aggregate" in line and "offset" in line for line in plan[:join])
+    assert not any("Aggregate" in line and "offset" in line for line in plan[join:])

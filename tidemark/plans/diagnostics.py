@@ -106,14 +106,15 @@ def orders_before_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders placed before their book was first published, per book key.
 
     Null order values are skipped. A hot book's orders meet its publish time in
-    many tasks and are counted there before they are added up.
+    many tasks. Copies are removed from the early orders only, which are few.
     """
     books = logs.book_log(spark, tables_dir)
     first = books.where(F.col("key").isNotNull() & F.col("value").isNotNull()) \
         .groupBy("key").agg(F.min("timestamp").alias("first_published"))
-    orders = order_rows_lenient(logs.order_log(spark, tables_dir), ["book_id", "quantity", "timestamp"])
-    early = join_per_key(orders.withColumnRenamed("book_id", "key"), first, ["key"]) \
-        .where(F.col("timestamp") < F.col("first_published"))
+    orders = order_rows(logs.order_log(spark, tables_dir).where(F.col("value").isNotNull()),
+                        ["book_id", "quantity", "timestamp"], dedupe=False)
+    early = join_per_key(orders.withColumnRenamed("book_id", "key"), first, "key") \
+        .where(F.col("timestamp") < F.col("first_published")).distinct()
     return early.groupBy("key", "first_published").agg(
         F.count(F.lit(1)).alias("early_orders"), F.sum(F.col("quantity").cast("long")).alias("early_units"))
 
@@ -195,7 +196,7 @@ def order_checks(order_log: DataFrame, book_log: DataFrame) -> DataFrame:
         F.col("key").alias("_book"), F.lit(True).alias("_known")).distinct()
     repeated = rows.where(F.col("value").isNotNull()).groupBy(F.col("value.order_id").alias("_rid")) \
         .count().where(F.col("count") >= 2).select("_rid")
-    rows = join_per_key(rows.withColumn("_book", F.col("value.book_id")), keys, ["_book"], "left").drop("_book")
+    rows = join_per_key(rows.withColumn("_book", F.col("value.book_id")), keys, "_book", "left").drop("_book")
     rows = rows.join(repeated, rows["value.order_id"] == repeated["_rid"], "left")
     live = F.col("value").isNotNull()
     conds = {

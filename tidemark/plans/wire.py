@@ -10,7 +10,7 @@ from tidemark.functions.avro import header_schema_id
 from tidemark.functions.scalars import wrap_int32
 from tidemark.operators import wire
 from tidemark.operators.changelog import live_books
-from tidemark.operators.records import distinct_records, join_per_key, require_values
+from tidemark.operators.records import distinct_records, require_values
 from tidemark.plans.totals import BOOK_TOTALS_SQL, book_totals, join_totals, units_per_book
 from tidemark.session import new_run_dir
 from tidemark.sources import logs
@@ -219,7 +219,8 @@ def records_after_position(envelopes: DataFrame, offsets: DataFrame, group_id: s
     unread = F.lit(False)
     for row in pos.groupBy("topic").agg(F.min("position").alias("least")).collect():
         unread = unread | ((F.col("topic") == row["topic"]) & (F.col("offset") >= row["least"]))
-    hits = join_per_key(envelopes.where(unread), pos, ["topic", "partition"]).where(F.col("offset") >= F.col("position"))
+    # One row per topic partition: always small enough to send everywhere.
+    hits = envelopes.where(unread).join(F.broadcast(pos), ["topic", "partition"]).where(F.col("offset") >= F.col("position"))
     return distinct_records(hits.select(*envelopes.columns))
 
 
