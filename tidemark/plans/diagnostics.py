@@ -191,12 +191,11 @@ def order_checks(order_log: DataFrame, book_log: DataFrame) -> DataFrame:
     The two cross-record checks join small per-key tables: known book keys
     (one row per key) and order ids seen in more than one record.
     """
-    rows = order_log.distinct()
     keys = book_log.where(F.col("key").isNotNull()).select(
         F.col("key").alias("_book"), F.lit(True).alias("_known")).distinct()
-    repeated = rows.where(F.col("value").isNotNull()).groupBy(F.col("value.order_id").alias("_rid")) \
+    repeated = order_log.distinct().where(F.col("value").isNotNull()).groupBy(F.col("value.order_id").alias("_rid")) \
         .count().where(F.col("count") >= 2).select("_rid")
-    rows = join_per_key(rows.withColumn("_book", F.col("value.book_id")), keys, "_book", "left").drop("_book")
+    rows = join_per_key(order_log.withColumn("_book", F.col("value.book_id")), keys, "_book", "left").drop("_book").distinct()
     rows = rows.join(repeated, rows["value.order_id"] == repeated["_rid"], "left")
     live = F.col("value").isNotNull()
     conds = {
