@@ -7,12 +7,21 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from trace import logs_upto
 
 from tidemark.operators.records import KEY_PARTS, deal_per_key, join_per_key
 from tidemark.plans import diagnostics
 from tidemark.sources import logs
 
 
+@pytest.fixture
+def traced(spark, tmp_path) -> str:
+    """The logs of the small invented history as landed tables."""
+    for name, rows in zip(("book_log", "order_log"), logs_upto(spark)):
+        rows.write.parquet(logs.table_path(str(tmp_path), name))
+    return str(tmp_path)
+
+
 def _orders(spark, tables_dir):
     rows = logs.order_log(spark, tables_dir).dropDuplicates(["topic", "partition", "offset"]).collect()
     return [r for r in rows if r.value is not None], rows
@@ -33,9 +42,9 @@ def test_approx_distinct_within_ten_percent(spark, request, scale):
         assert abs(got[b].distinct_orders_est - len(s)) <= 0.1 * len(s)
 
 
-def test_approx_distinct_holds_small_sketches(spark, small):
+def test_approx_distinct_holds_small_sketches(spark, traced):
     """Books with few orders have small sketches, which a task can sort when there are too many to hold."""
-    plan = diagnostics.approx_distinct_orders_per_book(spark, small)._jdf.queryExecution().executedPlan().toString()
+    plan = diagnostics.approx_distinct_orders_per_book(spark, traced)._jdf.queryExecution().executedPlan().toString()
     assert "hll_sketch_agg" in plan and "ObjectHashAggregate" in plan
 
 
@@ -109,9 +118,9 @@ def test_only_frequent_keys_are_dealt(spark):
         assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
 
 
-def test_early_orders_are_counted_once(spark, small):
+def test_early_orders_are_counted_once(spark, traced):
     """Copies are removed from the early orders only, so no task has to hold all orders."""
-    plan = diagnostics.orders_before_book(spark, small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    plan = diagnostics.orders_before_book(spark, traced)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     join = next(i for i, line in enumerate(plan) if "Join Inner" in line)
     assert any("Aggregate" in line and "offset" in line for line in plan[:join])
     assert not any("Aggregate" in line and "offset" in line for line in plan[join:])

@@ -65,11 +65,11 @@ def test_trace_in_three_batches(spark):
         assert {tuple(r) for r in read_changelog_table(spark, f"{run}/changes", ["key"]).collect()} == expected
 
 
-def test_landing_moves_and_keeps_no_more_than_the_totals_need(spark, small):
+def test_landing_moves_and_keeps_no_more_than_the_totals_need(spark):
     """One partition of orders lands in several files, read in several batches, without what the totals do not read."""
-    path, books, orders = _run_dir(spark, "landing"), logs.book_log(spark, small), logs.order_log(spark, small).coalesce(1)
+    path, (books, orders) = _run_dir(spark, "landing"), (log.coalesce(1) for log in logs_upto(spark)[:2])
     found = resumed_totals(spark, (books, orders), (books.limit(0), orders.limit(0)), path)
-    assert rows_of(found.drop("total_at_stop")) == rows_of(totals.book_totals(spark, small))
+    assert {tuple(r) for r in found.drop("total_at_stop").collect()} == FINAL
     landed = logs.order_log(spark, f"{path}/landed")
     assert landed.where("value.card_number IS NOT NULL OR value.order_id IS NOT NULL").count() == 0
     assert landed.count() == orders.count() and len(landed.inputFiles()) >= 4
