@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 import corpus_pipeline
 
 
@@ -28,3 +30,22 @@ def test_rows_without_or_with_equal_ids(spark, small):
     assert kept.columns == docs.columns
     assert {r.given_id for r in kept.collect()} == {r.doc_id for r in expected.collect()}
     assert kept.where("doc_id is null").count() > 0
+
+
+def test_texts_reach_python_in_small_batches(spark, small):
+    """Also once the stage has returned, as its result is worked out later."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    for given, most in (("10000", corpus_pipeline.TEXTS_AT_ONCE), ("0", corpus_pipeline.TEXTS_AT_ONCE), ("70", 70)):
+        spark.conf.set(name, given)
+        try:
+            corpus_pipeline.mask_personal_data(spark, docs, small)
+            found = spark.range(0, 2_500, 1, 1).mapInArrow(sizes, "rows long").agg({"rows": "max"}).first()[0]
+        finally:
+            spark.conf.unset(name)
+        assert found == most
